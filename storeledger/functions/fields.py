@@ -19,9 +19,17 @@ AMOUNT_FIELD = 13
 MIN_FIELDS = AMOUNT_FIELD + 1
 
 
-def split_tabs(line: Column | str) -> Column:
-    """Split on every tab, keeping empty fields (limit -1 keeps trailing ones)."""
-    return F.split(line, "\t", -1)
+# Splitting into at most this many parts yields fields 0 to 13 and leaves the
+# rest of the line (long trailing notes) unsplit in the last part.
+IMPORT_SPLIT_LIMIT = MIN_FIELDS + 1
+
+
+def split_tabs(line: Column | str, limit: int = -1) -> Column:
+    """Split on every tab, keeping empty fields (limit -1 keeps trailing ones).
+
+    With a positive ``limit`` the last part holds the unsplit remainder.
+    """
+    return F.split(line, "\t", limit)
 
 
 def field(parts: Column, index: int) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, local_broadcast
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -28,11 +28,14 @@ def first_lines(lines: DataFrame) -> DataFrame:
 def flag_header_lines(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Add ``is_header``: true for every line equal to its file's line 1.
 
-    The per-file first lines are broadcast when measured small, so the large
-    lines table is never shuffled for this; a file without a line 1 has no
-    header lines.
+    The per-file first lines are collected once and broadcast when they are
+    few enough, so the large lines table is never shuffled for this; with
+    more files than that, Spark joins by shuffling on the file name. A file
+    without a line 1 has no header lines.
     """
-    heads = broadcast_if_small(first_lines(lines), max_broadcast_bytes)
+    heads = first_lines(lines)
+    small = local_broadcast(heads, max_bytes=max_broadcast_bytes)
+    heads = small if small is not None else heads
     return (
         lines.join(heads, "extract_file", "left")
         .withColumn("is_header", F.coalesce(F.col("line") == F.col("first_line"), F.lit(False)))

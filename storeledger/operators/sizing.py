@@ -45,6 +45,22 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     return df
 
 
+def local_broadcast(df: DataFrame, max_rows: int = 20_000, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame | None:
+    """``df`` collected once and re-made as a broadcast local table, if small.
+
+    At most ``max_rows + 1`` rows reach the driver (as a broadcast would
+    bring them there anyway); None when there are more rows or more bytes
+    than allowed, so the caller plans a shuffle join instead.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    size = sum(ROW_OVERHEAD_BYTES + sum(len(v) if isinstance(v, (str, bytes)) else 16 for v in r) for r in rows)
+    if size > max_bytes:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(rows, schema=df.schema))
+
+
 def collect_keys(df: DataFrame, column: str, max_keys: int = DEFAULT_MAX_KEYS) -> list | None:
     """Distinct values of one column when there are at most ``max_keys``.
 

@@ -17,6 +17,7 @@ from storeledger.functions.cleaning import clean_key
 from storeledger.functions.fields import (
     AMOUNT_FIELD,
     CUSTOMER_FIELD,
+    IMPORT_SPLIT_LIMIT,
     MIN_FIELDS,
     STORE_FIELD,
     field,
@@ -28,13 +29,15 @@ REASON_SHORT = "short"
 REASON_BAD_AMOUNT = "bad_amount"
 
 
-def positional_fields(lines: DataFrame) -> DataFrame:
+def positional_fields(lines: DataFrame, limit: int = -1) -> DataFrame:
     """Add the raw fields the import reads: count, customer, store and amount.
 
     Fields are unchanged (quotes and spaces kept) and NULL when the line is
-    too short for their position.
+    too short for their position. With the default ``limit`` the count is
+    the line's true field count; with ``IMPORT_SPLIT_LIMIT`` it is capped at
+    15, which still tells whether the line has the 14 fields it needs.
     """
-    parts = split_tabs(F.col("line"))
+    parts = split_tabs(F.col("line"), limit)
     return lines.withColumns(
         {
             "field_count": field_count(parts),
@@ -56,7 +59,7 @@ def parse_lines(lines: DataFrame, mode: str = "exact") -> DataFrame:
     Adds ``field_count, store_number, customer_number, amount_text, amount,
     reason`` to the input columns.
     """
-    with_fields = positional_fields(lines)
+    with_fields = positional_fields(lines, IMPORT_SPLIT_LIMIT)
     text = amount_text(F.col("amount_field"))
     parsed = with_fields.withColumns(
         {
@@ -79,7 +82,7 @@ def file_status(flagged_lines: DataFrame, mode: str = "exact") -> DataFrame:
     partially aggregated on the map side, so one very large file costs one
     row per task before the shuffle.
     """
-    parts = split_tabs(F.col("line"))
+    parts = split_tabs(F.col("line"), IMPORT_SPLIT_LIMIT)
     amount = amount_expr(amount_text(field(parts, AMOUNT_FIELD)), mode)
     bad = ~F.col("is_header") & malformed_reason(field_count(parts), amount).isNotNull()
     return flagged_lines.groupBy("extract_file").agg(

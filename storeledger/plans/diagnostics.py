@@ -96,6 +96,17 @@ def parsed_amounts(lines: DataFrame, mode: str = "exact") -> DataFrame:
     return texts.withColumn("amount", reader(cleaned))
 
 
+def exact_difference(float32_value: F.Column, exact_value: F.Column) -> F.Column:
+    """``float32_value - exact_value`` at 18 places, without rounding.
+
+    Subtracting a 2-place decimal from a DECIMAL(38,18) directly would need
+    39 digits, and Spark would drop the 18th place to fit 38. Both sides are
+    first narrowed to 19 integer digits (a cast that fails loudly, never
+    silently, on larger values), so the difference fits DECIMAL(38,18).
+    """
+    return (float32_value.cast("decimal(37,18)") - exact_value.cast("decimal(21,2)")).cast("decimal(38,18)")
+
+
 def float32_amount_mismatches(lines: DataFrame) -> DataFrame:
     """Lines whose exact and float32 readings are both valid and differ."""
     texts = _amount_lines(lines)
@@ -110,7 +121,7 @@ def float32_amount_mismatches(lines: DataFrame) -> DataFrame:
         F.col("exact_amount").isNotNull()
         & F.col("float32_amount").isNotNull()
         & (F.col("exact_amount") != F.col("float32_amount"))
-    ).withColumn("diff", (F.col("float32_amount") - F.col("exact_amount")).cast("decimal(38,18)"))
+    ).withColumn("diff", exact_difference(F.col("float32_amount"), F.col("exact_amount")))
 
 
 def duplicate_extract_lines(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
@@ -177,7 +188,8 @@ def unmatched_sales_keys(
         F.count(F.lit(1)).alias("sale_lines"), F.sum("amount").cast("decimal(28,2)").alias("amount_total")
     )
     keys = mapping.select(*KEY).where(F.col("store_number").isNotNull() & F.col("customer_number").isNotNull()).distinct()
-    return per_key.join(broadcast_if_small(keys, max_broadcast_bytes), KEY, "left_anti")
+    unmatched = per_key.join(broadcast_if_small(keys, max_broadcast_bytes), KEY, "left_anti")
+    return unmatched.select("extract_file", *KEY, "sale_lines", "amount_total")
 
 
 def idle_portfolio_customers(
@@ -233,7 +245,7 @@ def float32_amount_drift(exact_totals: DataFrame, float32_totals: DataFrame) ->
         F.col("e.branch").alias("branch"),
         F.col("e.total_amount").alias("exact_total"),
         F.col("f.total_amount").alias("float32_total"),
-        (F.col("f.total_amount") - F.col("e.total_amount")).cast("decimal(38,18)").alias("drift"),
+        exact_difference(F.col("f.total_amount"), F.col("e.total_amount")).alias("drift"),
     )
 
 

@@ -33,7 +33,7 @@ def _mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, folder: str, mode: str = "exact") -> DataFrame:
-    return sp.store_branch_totals(_sales(spark, folder, mode), _mapping(spark, folder), mode)
+    return sp.store_branch_totals_from_lines(_lines(spark, folder), _mapping(spark, folder), mode)
 
 
 # -- import -----------------------------------------------------------------

@@ -292,10 +292,10 @@ FROM k GROUP BY 1, 2 HAVING COUNT(DISTINCT raw) >= 2"""
 QUOTED_TAB_LINES_SQL = (
     _with(_BODY)
     + """ SELECT extract_file, line_no, CAST(len(p) AS INTEGER) AS field_count,
-  CAST(list_position(list_transform(p, x -> (length(x) - length(replace(x, '"', ''))) % 2 = 1), true) - 1 AS INTEGER)
+  CAST(list_position(list_transform(p, lambda x: (length(x) - length(replace(x, '"', ''))) % 2 = 1), true) - 1 AS INTEGER)
     AS first_odd_field
   FROM body
-  WHERE list_position(list_transform(p, x -> (length(x) - length(replace(x, '"', ''))) % 2 = 1), true) IS NOT NULL"""
+  WHERE list_position(list_transform(p, lambda x: (length(x) - length(replace(x, '"', ''))) % 2 = 1), true) IS NOT NULL"""
 )
 
 UNMATCHED_SALES_KEYS_SQL = (

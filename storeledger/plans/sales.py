@@ -16,7 +16,7 @@ Totals are exact decimal sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.operators.headers import drop_header_lines
@@ -100,22 +100,62 @@ def sales_by_store_branch(joined: DataFrame) -> DataFrame:
     return joined.select("extract_file", "store_number", "branch", "amount")
 
 
+def totals_from_customer_sums(
+    per_customer: DataFrame,
+    mapping: DataFrame,
+    mode: str = "exact",
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Totals per (file, store, branch) from per-customer sums.
+
+    A customer's sum counts once per portfolio row of that customer, exactly
+    as the row-level many-to-many join would count each sale.
+    """
+    joined = per_customer.join(broadcast_if_small(mapping, max_broadcast_bytes), KEY, "inner")
+    return joined.groupBy(*GROUP).agg(F.sum("amount").cast(TOTAL_TYPE[mode]).alias("total_amount"))
+
+
 def store_branch_totals(
     sales: DataFrame,
     mapping: DataFrame,
     mode: str = "exact",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Exact total per (file, store, branch) over the many-to-many join.
+    """Exact total per (file, store, branch) of an imported sales table.
 
-    Sums per customer first: a customer's sales multiply by its portfolio
-    rows either way, and the pre-aggregation (partial on the map side) turns
-    a hot customer's millions of lines into one row per file before any
-    shuffle or join.
+    Sums per customer first: the pre-aggregation (partial on the map side)
+    turns a hot customer's millions of lines into one row per file before
+    any shuffle or join.
     """
     per_customer = sales.groupBy("extract_file", *KEY).agg(F.sum("amount").alias("amount"))
-    joined = per_customer.join(broadcast_if_small(mapping, max_broadcast_bytes), KEY, "inner")
-    return joined.groupBy(*GROUP).agg(F.sum("amount").cast(TOTAL_TYPE[mode]).alias("total_amount"))
+    return totals_from_customer_sums(per_customer, mapping, mode, max_broadcast_bytes)
+
+
+def passing_customer_sums(body: DataFrame) -> DataFrame:
+    """Per (file, store, customer) amount sums of passing files, in one pass.
+
+    The same aggregation that sums amounts counts malformed lines per group;
+    a per-file window over the aggregated rows (not over the lines) then
+    drops every group of a file with any malformed line. So the lines are
+    scanned once, and no line is shuffled, only partial sums.
+    """
+    per_group = body.groupBy("extract_file", *KEY).agg(
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("reason").isNotNull()).alias("_bad"),
+    )
+    file_bad = F.max("_bad").over(Window.partitionBy("extract_file"))
+    return per_group.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0).drop("_bad", "_file_bad")
+
+
+def store_branch_totals_from_lines(
+    lines: DataFrame,
+    mapping: DataFrame,
+    mode: str = "exact",
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Totals straight from extract lines: header rule, validation and sums in one scan."""
+    per_customer = passing_customer_sums(parsed_body(lines, mode, max_broadcast_bytes))
+    return totals_from_customer_sums(per_customer, mapping, mode, max_broadcast_bytes)
 
 
 def group_count(passing_files: DataFrame, totals: DataFrame) -> DataFrame:
