@@ -50,11 +50,11 @@ def float32_amount(text: Column) -> Column:
     """Float32-routed reading of cleaned amount text, NULL when invalid.
 
     The string-to-float cast rounds straight to the nearest float; the
-    double-to-decimal cast goes through the double's shortest digits.
+    double-to-decimal cast goes through the double's shortest digits. NaN,
+    infinities (including text that overflows the float, such as ``1e39``)
+    and values too large for the decimal type give NULL in that last cast.
     """
-    as_float = text.try_cast("float")
-    finite = ~F.isnan(as_float) & (F.abs(as_float) != F.lit(float("inf")))
-    return F.when(finite, as_float.cast("double").try_cast(FLOAT32_AMOUNT_TYPE))
+    return text.try_cast("float").cast("double").try_cast(FLOAT32_AMOUNT_TYPE)
 
 
 def amount_expr(text: Column, mode: str = "exact") -> Column:

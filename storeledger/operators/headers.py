@@ -25,17 +25,30 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def flag_header_lines(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Add ``is_header``: true for every line equal to its file's line 1.
+def header_table(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The per-file first lines, ready to join.
 
-    The per-file first lines are collected once and broadcast when they are
-    few enough, so the large lines table is never shuffled for this; with
-    more files than that, Spark joins by shuffling on the file name. A file
-    without a line 1 has no header lines.
+    Collected once and broadcast when they are few enough, so the large
+    lines table is never shuffled for the header rule; with more files than
+    that, the plain table, which Spark joins by shuffling on the file name.
     """
     heads = first_lines(lines)
     small = local_broadcast(heads, max_bytes=max_broadcast_bytes)
-    heads = small if small is not None else heads
+    return small if small is not None else heads
+
+
+def flag_header_lines(
+    lines: DataFrame,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    heads: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``is_header``: true for every line equal to its file's line 1.
+
+    ``heads`` may carry a ``header_table`` already built for these lines. A
+    file without a line 1 has no header lines.
+    """
+    if heads is None:
+        heads = header_table(lines, max_broadcast_bytes)
     return (
         lines.join(heads, "extract_file", "left")
         .withColumn("is_header", F.coalesce(F.col("line") == F.col("first_line"), F.lit(False)))
@@ -43,6 +56,10 @@ def flag_header_lines(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROAD
     )
 
 
-def drop_header_lines(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def drop_header_lines(
+    lines: DataFrame,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    heads: DataFrame | None = None,
+) -> DataFrame:
     """Lines that are not equal to their file's line 1, columns unchanged."""
-    return flag_header_lines(lines, max_broadcast_bytes).where(~F.col("is_header")).drop("is_header")
+    return flag_header_lines(lines, max_broadcast_bytes, heads).where(~F.col("is_header")).drop("is_header")

@@ -57,21 +57,19 @@ def parse_lines(lines: DataFrame, mode: str = "exact") -> DataFrame:
     """Add cleaned keys, the parsed amount and the malformed reason.
 
     Adds ``field_count, store_number, customer_number, amount_text, amount,
-    reason`` to the input columns.
+    reason`` to the input columns. Each step reads the previous step's
+    column, so no expression is evaluated twice for a row.
     """
     with_fields = positional_fields(lines, IMPORT_SPLIT_LIMIT)
-    text = amount_text(F.col("amount_field"))
-    parsed = with_fields.withColumns(
+    cleaned = with_fields.withColumns(
         {
             "store_number": clean_key(F.col("store_field")),
             "customer_number": clean_key(F.col("customer_field")),
-            "amount_text": text,
-            "amount": amount_expr(text, mode),
+            "amount_text": amount_text(F.col("amount_field")),
         }
-    )
-    return parsed.withColumn("reason", malformed_reason(F.col("field_count"), F.col("amount"))).drop(
-        "customer_field", "store_field", "amount_field"
-    )
+    ).drop("customer_field", "store_field", "amount_field")
+    parsed = cleaned.withColumn("amount", amount_expr(F.col("amount_text"), mode))
+    return parsed.withColumn("reason", malformed_reason(F.col("field_count"), F.col("amount")))
 
 
 def file_status(flagged_lines: DataFrame, mode: str = "exact") -> DataFrame:
@@ -82,10 +80,9 @@ def file_status(flagged_lines: DataFrame, mode: str = "exact") -> DataFrame:
     partially aggregated on the map side, so one very large file costs one
     row per task before the shuffle.
     """
-    parts = split_tabs(F.col("line"), IMPORT_SPLIT_LIMIT)
-    amount = amount_expr(amount_text(field(parts, AMOUNT_FIELD)), mode)
-    bad = ~F.col("is_header") & malformed_reason(field_count(parts), amount).isNotNull()
-    return flagged_lines.groupBy("extract_file").agg(
+    parsed = parse_lines(flagged_lines, mode)
+    bad = ~F.col("is_header") & F.col("reason").isNotNull()
+    return parsed.groupBy("extract_file").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("is_header")).alias("header_lines"),
         F.count_if(bad).alias("malformed_lines"),

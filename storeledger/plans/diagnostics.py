@@ -21,9 +21,11 @@ from storeledger.operators.validation import file_status, parse_lines, positiona
 from storeledger.plans.sales import KEY
 
 
-def extract_file_validation(lines: DataFrame, files: DataFrame, mode: str = "exact") -> DataFrame:
+def extract_file_validation(
+    lines: DataFrame, files: DataFrame, mode: str = "exact", heads: DataFrame | None = None
+) -> DataFrame:
     """One status row per landed file: line counts, header copies, malformed lines."""
-    status = file_status(flag_header_lines(lines), mode)
+    status = file_status(flag_header_lines(lines, heads=heads), mode)
     joined = files.select("extract_file").join(status, "extract_file", "left")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("line_count", "header_lines", "malformed_lines")}
     return joined.select(
@@ -84,16 +86,16 @@ def normalized_keys(lines: DataFrame) -> DataFrame:
 
 
 def _amount_lines(lines: DataFrame) -> DataFrame:
+    """Lines with 14 or more fields: amount text with quotes removed, and trimmed."""
     fields = positional_field_rows(lines).where(F.col("field_count") >= MIN_FIELDS)
-    return fields.select("extract_file", "line_no", strip_quotes("amount_field").alias("amount_text"))
+    texts = fields.select("extract_file", "line_no", strip_quotes("amount_field").alias("amount_text"))
+    return texts.withColumn("_t", amount_text(F.col("amount_text")))
 
 
 def parsed_amounts(lines: DataFrame, mode: str = "exact") -> DataFrame:
     """Amount text (quotes removed) and its reading in ``mode``, per line."""
-    texts = _amount_lines(lines)
-    cleaned = amount_text(F.col("amount_text"))
     reader = exact_amount if mode == "exact" else float32_amount
-    return texts.withColumn("amount", reader(cleaned))
+    return _amount_lines(lines).withColumn("amount", reader(F.col("_t"))).drop("_t")
 
 
 def exact_difference(float32_value: F.Column, exact_value: F.Column) -> F.Column:
@@ -109,13 +111,11 @@ def exact_difference(float32_value: F.Column, exact_value: F.Column) -> F.Column
 
 def float32_amount_mismatches(lines: DataFrame) -> DataFrame:
     """Lines whose exact and float32 readings are both valid and differ."""
-    texts = _amount_lines(lines)
-    cleaned = amount_text(F.col("amount_text"))
-    both = texts.select(
+    both = _amount_lines(lines).select(
         "extract_file",
         "line_no",
-        exact_amount(cleaned).alias("exact_amount"),
-        float32_amount(cleaned).alias("float32_amount"),
+        exact_amount(F.col("_t")).alias("exact_amount"),
+        float32_amount(F.col("_t")).alias("float32_amount"),
     )
     return both.where(
         F.col("exact_amount").isNotNull()
@@ -145,7 +145,8 @@ def duplicate_extract_lines(lines: DataFrame, max_broadcast_bytes: int = DEFAULT
 
 def key_normalization_collisions(lines: DataFrame) -> DataFrame:
     """Clean store or customer keys reached from two or more raw spellings."""
-    parts = split_tabs(F.col("line"))
+    # Fields 0 to 2 and the unsplit rest: enough to tell "at least 3 fields".
+    parts = split_tabs(F.col("line"), 4)
     body = drop_header_lines(lines).select(parts.alias("_p")).where(F.size("_p") >= 3)
     keyed = body.select(
         F.explode(
@@ -181,25 +182,31 @@ def quoted_tab_lines(lines: DataFrame) -> DataFrame:
 
 
 def unmatched_sales_keys(
-    sales: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+    per_customer: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """Per file, cleaned customer keys with no portfolio row, with lines and amount."""
-    per_key = sales.groupBy("extract_file", *KEY).agg(
-        F.count(F.lit(1)).alias("sale_lines"), F.sum("amount").cast("decimal(28,2)").alias("amount_total")
-    )
+    """Per file, cleaned customer keys with no portfolio row, with lines and amount.
+
+    ``per_customer`` holds ``extract_file, store_number, customer_number,
+    amount, sale_lines`` (``sales.customer_sums`` or
+    ``sales.passing_customer_sums``), so only one row per key and file meets
+    the join.
+    """
     keys = mapping.select(*KEY).where(F.col("store_number").isNotNull() & F.col("customer_number").isNotNull()).distinct()
-    unmatched = per_key.join(broadcast_if_small(keys, max_broadcast_bytes), KEY, "left_anti")
-    return unmatched.select("extract_file", *KEY, "sale_lines", "amount_total")
+    unmatched = per_customer.join(broadcast_if_small(keys, max_broadcast_bytes), KEY, "left_anti")
+    return unmatched.select(
+        "extract_file",
+        *KEY,
+        F.col("sale_lines").cast("long").alias("sale_lines"),
+        F.col("amount").cast("decimal(28,2)").alias("amount_total"),
+    )
 
 
-def idle_portfolio_customers(
-    sales: DataFrame, portfolio: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
+def idle_portfolio_customers(per_customer: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Distinct portfolio rows whose key no sale of a passing file carries."""
     grouped = portfolio.groupBy("store_number", "customer_number", F.col("metro_branch").alias("branch")).agg(
         F.count(F.lit(1)).alias("portfolio_rows")
     )
-    sold = sales.select(*KEY).distinct()
+    sold = per_customer.select(*KEY).distinct()
     return grouped.join(sold, KEY, "left_anti")
 
 

@@ -182,12 +182,16 @@ def quoted_tab_lines(spark: SparkSession, folder: str) -> DataFrame:
     return diag.quoted_tab_lines(_lines(spark, folder))
 
 
+def _customer_sums(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.passing_customer_sums(sp.parsed_body(_lines(spark, folder)))
+
+
 def unmatched_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return diag.unmatched_sales_keys(_sales(spark, folder), _mapping(spark, folder))
+    return diag.unmatched_sales_keys(_customer_sums(spark, folder), _mapping(spark, folder))
 
 
 def idle_portfolio_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return diag.idle_portfolio_customers(_sales(spark, folder), tables.portfolio(spark, folder))
+    return diag.idle_portfolio_customers(_customer_sums(spark, folder), tables.portfolio(spark, folder))
 
 
 def portfolio_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

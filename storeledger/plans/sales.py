@@ -47,9 +47,14 @@ def total_order() -> list[Column]:
     ]
 
 
-def parsed_body(lines: DataFrame, mode: str = "exact", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def parsed_body(
+    lines: DataFrame,
+    mode: str = "exact",
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    heads: DataFrame | None = None,
+) -> DataFrame:
     """Non-header lines with their parsed keys, amount and malformed reason."""
-    return parse_lines(drop_header_lines(lines, max_broadcast_bytes), mode)
+    return parse_lines(drop_header_lines(lines, max_broadcast_bytes, heads), mode)
 
 
 def passing_sales(body: DataFrame, max_failed_files: int = DEFAULT_MAX_KEYS) -> DataFrame:
@@ -111,10 +116,18 @@ def totals_from_customer_sums(
     A customer's sum counts once per portfolio row of that customer, exactly
     as the row-level many-to-many join would count each sale.
     """
-    joined = per_customer.join(broadcast_if_small(mapping, max_broadcast_bytes), KEY, "inner")
+    sums = per_customer.select("extract_file", *KEY, "amount")
+    joined = sums.join(broadcast_if_small(mapping, max_broadcast_bytes), KEY, "inner")
     return joined.groupBy(*GROUP).agg(F.sum("amount").cast(TOTAL_TYPE[mode]).alias("total_amount"))
 
 
+def customer_sums(sales: DataFrame) -> DataFrame:
+    """Per (file, store, customer) amount sum and line count of a sales table."""
+    return sales.groupBy("extract_file", *KEY).agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("sale_lines")
+    )
+
+
 def store_branch_totals(
     sales: DataFrame,
     mapping: DataFrame,
@@ -127,12 +140,11 @@ def store_branch_totals(
     turns a hot customer's millions of lines into one row per file before
     any shuffle or join.
     """
-    per_customer = sales.groupBy("extract_file", *KEY).agg(F.sum("amount").alias("amount"))
-    return totals_from_customer_sums(per_customer, mapping, mode, max_broadcast_bytes)
+    return totals_from_customer_sums(customer_sums(sales), mapping, mode, max_broadcast_bytes)
 
 
 def passing_customer_sums(body: DataFrame) -> DataFrame:
-    """Per (file, store, customer) amount sums of passing files, in one pass.
+    """Per (file, store, customer) amount sums and line counts of passing files.
 
     The same aggregation that sums amounts counts malformed lines per group;
     a per-file window over the aggregated rows (not over the lines) then
@@ -141,6 +153,7 @@ def passing_customer_sums(body: DataFrame) -> DataFrame:
     """
     per_group = body.groupBy("extract_file", *KEY).agg(
         F.sum("amount").alias("amount"),
+        F.count(F.lit(1)).alias("sale_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),
     )
     file_bad = F.max("_bad").over(Window.partitionBy("extract_file"))

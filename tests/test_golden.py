@@ -88,10 +88,11 @@ def test_report_line_null_branch_and_negative(spark):
 def test_golden_diagnostics(spark, golden):
     lines, mapping = golden
     sales = sp.import_sales(lines)
-    unmatched = sorted(tuple(r)[1:] for r in diagnostics.unmatched_sales_keys(sales, mapping).collect())
+    per_customer = sp.customer_sums(sales)
+    unmatched = sorted(tuple(r)[1:] for r in diagnostics.unmatched_sales_keys(per_customer, mapping).collect())
     assert unmatched == [("", "50", 1, Decimal("999.00")), ("1", "99", 1, Decimal("999.00")), ("5", "60", 1, Decimal("999.00"))]
     portfolio = make_portfolio(spark, GOLDEN_PORTFOLIO)
-    idle = {(r.store_number, r.customer_number) for r in diagnostics.idle_portfolio_customers(sales, portfolio).collect()}
+    idle = {(r.store_number, r.customer_number) for r in diagnostics.idle_portfolio_customers(per_customer, portfolio).collect()}
     assert idle == {("4", "40"), ("0", "50"), ("05", "60"), (None, "70")}
     dups = [tuple(r) for r in diagnostics.portfolio_duplicate_keys(portfolio).collect()]
     assert dups == [("2", "20", 2, 2, False)]
