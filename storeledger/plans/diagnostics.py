@@ -9,7 +9,7 @@ split a group, and how far the float32 arithmetic drifts from exact sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.amounts import amount_text, exact_amount, float32_amount
@@ -19,6 +19,8 @@ from storeledger.operators.headers import drop_header_lines, flag_header_lines
 from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from storeledger.operators.validation import file_status, parse_lines, positional_fields, status_label
 from storeledger.plans.sales import KEY
+from storeledger.plans.sales import parsed_body as sp_parsed_body
+from storeledger.plans.sales import passing_sales as sp_passing_sales
 
 
 def extract_file_validation(
@@ -256,6 +258,67 @@ def float32_amount_drift(exact_totals: DataFrame, float32_totals: DataFrame) ->
     )
 
 
+def float32_drift_from_lines(
+    lines: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``float32_amount_drift`` from extract lines in one scan.
+
+    A (file, store, branch) appears in both totals only when its file passes
+    in both amount modes, so both readings are taken from the same parsed
+    lines, files failing either mode are dropped by a per-file window over
+    the per-customer sums, and the mapping is joined once.
+    """
+    body = parse_lines(drop_header_lines(lines), "exact").withColumn(
+        "float32_amount", float32_amount(F.col("amount_text"))
+    )
+    bad = F.col("reason").isNotNull() | F.col("float32_amount").isNull()
+    per_customer = body.groupBy("extract_file", *KEY).agg(
+        F.sum("amount").alias("exact_sum"),
+        F.sum("float32_amount").alias("float32_sum"),
+        F.count_if(bad).alias("_bad"),
+    )
+    passing = per_customer.withColumn("_file_bad", F.max("_bad").over(Window.partitionBy("extract_file"))).where(
+        F.col("_file_bad") == 0
+    )
+    joined = passing.join(broadcast_if_small(mapping, max_broadcast_bytes), KEY, "inner")
+    totals = joined.groupBy("extract_file", "store_number", "branch").agg(
+        F.sum("exact_sum").cast("decimal(28,2)").alias("exact_total"),
+        F.sum("float32_sum").cast("decimal(38,18)").alias("float32_total"),
+    )
+    return totals.withColumn("drift", exact_difference(F.col("float32_total"), F.col("exact_total")))
+
+
+# 0-based field of the booking date, written yyyymmdd.
+BOOKING_DATE_FIELD = 3
+
+
+def late_booking_lines(
+    lines: DataFrame, files: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Sales of passing files booked before their file's period start.
+
+    A month-to-date snapshot also carries late corrections to earlier
+    periods; this lists them with the booking date, the period start and the
+    number of days between. Lines whose booking date does not parse are not
+    listed.
+    """
+    body = sp_parsed_body(lines).withColumn(
+        "booking_date",
+        F.try_to_timestamp(field(split_tabs(F.col("line"), 15), BOOKING_DATE_FIELD), F.lit("yyyyMMdd")).cast("date"),
+    )
+    sales = sp_passing_sales(body, extra_columns=("booking_date",))
+    periods = broadcast_if_small(files.select("extract_file", "period_start"), max_broadcast_bytes)
+    late = sales.join(periods, "extract_file").where(F.col("booking_date") < F.col("period_start"))
+    return late.select(
+        "extract_file",
+        "line_no",
+        "booking_date",
+        "period_start",
+        F.datediff("period_start", "booking_date").alias("days_before"),
+        "amount",
+    )
+
+
 def approx_median_sale_amount(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median amount of all sales, with the exact sale count.
 

@@ -167,7 +167,7 @@ def float32_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def float32_amount_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return diag.float32_amount_drift(_totals(spark, folder, "exact"), _totals(spark, folder, "float32"))
+    return diag.float32_drift_from_lines(_lines(spark, folder), _mapping(spark, folder))
 
 
 def duplicate_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,3 +201,7 @@ def portfolio_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def branch_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return diag.branch_label_variants(tables.portfolio(spark, folder))
 
+
+
+def late_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return diag.late_booking_lines(_lines(spark, folder), tables.extract_files(spark, folder))

@@ -334,3 +334,14 @@ GROUP BY 1, 2 HAVING COUNT(DISTINCT metro_branch) >= 2"""
 
 PORTFOLIO_SQL = "SELECT store_number, customer_number, metro_branch FROM portfolio"
 TEXT_LINES_SQL = "SELECT extract_file, line_no, line FROM extract_lines"
+
+LATE_BOOKING_LINES_SQL = (
+    _with(_BODY, _sales("exact"))
+    + """ SELECT s.extract_file, s.line_no, b.booking_date, f.period_start,
+  CAST(f.period_start - b.booking_date AS INTEGER) AS days_before, s.amount
+  FROM sales s
+  JOIN (SELECT extract_file, line_no, CAST(try_strptime(p[4], '%Y%m%d') AS DATE) AS booking_date FROM body) b
+    USING (extract_file, line_no)
+  JOIN extract_files f ON f.extract_file = s.extract_file
+  WHERE b.booking_date < f.period_start"""
+)

@@ -57,14 +57,17 @@ def parsed_body(
     return parse_lines(drop_header_lines(lines, max_broadcast_bytes, heads), mode)
 
 
-def passing_sales(body: DataFrame, max_failed_files: int = DEFAULT_MAX_KEYS) -> DataFrame:
+def passing_sales(
+    body: DataFrame, max_failed_files: int = DEFAULT_MAX_KEYS, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Rows of parsed lines from files with no malformed line.
 
     The failed files are found by one aggregate; a short list becomes an
     in-set filter, so the sales rows are never shuffled for it.
+    ``extra_columns`` of the parsed lines are kept after the sales columns.
     """
     failed = body.where(F.col("reason").isNotNull()).select("extract_file")
-    return exclude_keys(body, failed, "extract_file", max_failed_files).select(*SALES_COLUMNS)
+    return exclude_keys(body, failed, "extract_file", max_failed_files).select(*SALES_COLUMNS, *extra_columns)
 
 
 def import_sales(

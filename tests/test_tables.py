@@ -44,6 +44,7 @@ CASES = {
     "idle_portfolio_customers": ref.IDLE_PORTFOLIO_CUSTOMERS_SQL,
     "portfolio_duplicate_keys": ref.PORTFOLIO_DUPLICATE_KEYS_SQL,
     "branch_label_variants": ref.BRANCH_LABEL_VARIANTS_SQL,
+    "late_booking_lines": ref.LATE_BOOKING_LINES_SQL,
 }
 
 
