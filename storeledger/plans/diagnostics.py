@@ -53,8 +53,12 @@ def malformed_extract_lines(lines: DataFrame, mode: str = "exact") -> DataFrame:
 
 
 def write_quarantine(malformed: DataFrame, path: str) -> None:
-    """Write quarantined lines apart from the sales table, one folder per file."""
-    malformed.write.mode("overwrite").partitionBy("extract_file").parquet(path)
+    """Write quarantined lines apart from the sales table, sorted by file and line.
+
+    One dataset, not a folder per file: Parquet statistics on the file name
+    let readers of one file skip the rest.
+    """
+    malformed.sortWithinPartitions("extract_file", "line_no").write.mode("overwrite").parquet(path)
 
 
 def positional_field_rows(lines: DataFrame) -> DataFrame:

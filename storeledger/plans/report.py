@@ -29,5 +29,17 @@ def report_lines(medians: DataFrame) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the report lines as text, one folder per extract file."""
-    lines.write.mode("overwrite").partitionBy("extract_file").text(path)
+    """Write the report as text: one line per file, ``<extract_file> TAB <report line>``.
+
+    Lines are sorted by file name across the output files; a single dataset
+    keeps the output to a few files however many extract files there are.
+    """
+    text = F.concat_ws("\t", F.col("extract_file"), F.col("report_line")).alias("value")
+    lines.orderBy("extract_file").select(text).write.mode("overwrite").text(path)
+
+
+def read_report(spark, path: str) -> DataFrame:
+    """Read a written report back as ``extract_file, report_line``."""
+    raw = spark.read.text(path)
+    parts = F.split(F.col("value"), "\t", 2)
+    return raw.select(F.get(parts, 0).alias("extract_file"), F.get(parts, 1).alias("report_line"))
