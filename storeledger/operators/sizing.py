@@ -52,13 +52,14 @@ def local_broadcast(df: DataFrame, max_rows: int = 20_000, max_bytes: int = DEFA
     bring them there anyway); None when there are more rows or more bytes
     than allowed, so the caller plans a shuffle join instead.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    # Arrow batches carry the rows to the driver and back without building
+    # a Python object per row.
+    local = df.limit(max_rows + 1).toPandas()
+    if len(local) > max_rows:
         return None
-    size = sum(ROW_OVERHEAD_BYTES + sum(len(v) if isinstance(v, (str, bytes)) else 16 for v in r) for r in rows)
-    if size > max_bytes:
+    if int(local.memory_usage(index=False, deep=True).sum()) > max_bytes:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(rows, schema=df.schema))
+    return F.broadcast(df.sparkSession.createDataFrame(local, schema=df.schema))
 
 
 def collect_keys(df: DataFrame, column: str, max_keys: int = DEFAULT_MAX_KEYS) -> list | None:
