@@ -19,6 +19,7 @@ from storeledger.operators.headers import drop_header_lines, flag_header_lines
 from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from storeledger.operators.validation import file_status, parse_lines, positional_fields, status_label
 from storeledger.plans.sales import KEY
+from storeledger.sources.outputs import write_new
 from storeledger.plans.sales import parsed_body as sp_parsed_body
 from storeledger.plans.sales import passing_sales as sp_passing_sales
 
@@ -58,7 +59,7 @@ def write_quarantine(malformed: DataFrame, path: str) -> None:
     One dataset, not a folder per file: Parquet statistics on the file name
     let readers of one file skip the rest.
     """
-    malformed.sortWithinPartitions("extract_file", "line_no").write.mode("overwrite").parquet(path)
+    write_new(malformed.sortWithinPartitions("extract_file", "line_no"), path)
 
 
 def positional_field_rows(lines: DataFrame) -> DataFrame:

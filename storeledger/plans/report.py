@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.sources.outputs import write_new
+
 SEPARATOR = " " + "-" * 30 + " "
 STORE_BRANCH_JOIN = "+" * 16
 
@@ -35,7 +37,7 @@ def write_report(lines: DataFrame, path: str) -> None:
     keeps the output to a few files however many extract files there are.
     """
     text = F.concat_ws("\t", F.col("extract_file"), F.col("report_line")).alias("value")
-    lines.orderBy("extract_file").select(text).write.mode("overwrite").text(path)
+    write_new(lines.orderBy("extract_file").select(text), path, "text")
 
 
 def read_report(spark, path: str) -> DataFrame:
