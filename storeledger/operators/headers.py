@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, local_broadcast
+from storeledger.operators.sizing import local_broadcast
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -25,21 +25,28 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_table(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+# One first line per file: a million files with 200-character headers is
+# about 200 MB, within what executors hold as a broadcast.
+MAX_HEADER_FILES = 1_000_000
+MAX_HEADER_BYTES = 256 * 1024 * 1024
+
+
+def header_table(lines: DataFrame, max_broadcast_bytes: int = MAX_HEADER_BYTES) -> DataFrame:
     """The per-file first lines, ready to join.
 
     Collected once and broadcast when they are few enough, so the large
     lines table is never shuffled for the header rule; with more files than
-    that, the plain table, which Spark joins by shuffling on the file name.
+    that, the plain table, which Spark joins by shuffling on the file name
+    (adaptive execution splits a file that holds much of the data).
     """
     heads = first_lines(lines)
-    small = local_broadcast(heads, max_bytes=max_broadcast_bytes)
+    small = local_broadcast(heads, max_rows=MAX_HEADER_FILES, max_bytes=max_broadcast_bytes)
     return small if small is not None else heads
 
 
 def flag_header_lines(
     lines: DataFrame,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_broadcast_bytes: int = MAX_HEADER_BYTES,
     heads: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``is_header``: true for every line equal to its file's line 1.
@@ -58,7 +65,7 @@ def flag_header_lines(
 
 def drop_header_lines(
     lines: DataFrame,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_broadcast_bytes: int = MAX_HEADER_BYTES,
     heads: DataFrame | None = None,
 ) -> DataFrame:
     """Lines that are not equal to their file's line 1, columns unchanged."""

@@ -47,14 +47,12 @@ def total_order() -> list[Column]:
     ]
 
 
-def parsed_body(
-    lines: DataFrame,
-    mode: str = "exact",
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    heads: DataFrame | None = None,
-) -> DataFrame:
-    """Non-header lines with their parsed keys, amount and malformed reason."""
-    return parse_lines(drop_header_lines(lines, max_broadcast_bytes, heads), mode)
+def parsed_body(lines: DataFrame, mode: str = "exact", heads: DataFrame | None = None) -> DataFrame:
+    """Non-header lines with their parsed keys, amount and malformed reason.
+
+    ``heads`` may carry a ``header_table`` already built for these lines.
+    """
+    return parse_lines(drop_header_lines(lines, heads=heads), mode)
 
 
 def passing_sales(
@@ -70,19 +68,14 @@ def passing_sales(
     return exclude_keys(body, failed, "extract_file", max_failed_files).select(*SALES_COLUMNS, *extra_columns)
 
 
-def import_sales(
-    lines: DataFrame,
-    mode: str = "exact",
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    max_failed_files: int = DEFAULT_MAX_KEYS,
-) -> DataFrame:
+def import_sales(lines: DataFrame, mode: str = "exact", max_failed_files: int = DEFAULT_MAX_KEYS) -> DataFrame:
     """The typed sales table: one row per non-header line of each passing file.
 
     ``extract_file, line_no, store_number, customer_number, amount``; the
     amount is DECIMAL(18,2) in ``exact`` mode and DECIMAL(38,18) in
     ``float32`` mode. A file with any malformed line gives no rows.
     """
-    return passing_sales(parsed_body(lines, mode, max_broadcast_bytes), max_failed_files)
+    return passing_sales(parsed_body(lines, mode), max_failed_files)
 
 
 def branch_mapping(portfolio: DataFrame) -> DataFrame:
@@ -170,7 +163,7 @@ def store_branch_totals_from_lines(
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Totals straight from extract lines: header rule, validation and sums in one scan."""
-    per_customer = passing_customer_sums(parsed_body(lines, mode, max_broadcast_bytes))
+    per_customer = passing_customer_sums(parsed_body(lines, mode))
     return totals_from_customer_sums(per_customer, mapping, mode, max_broadcast_bytes)
 
 
