@@ -5,10 +5,11 @@ digits with an optional decimal point and an optional exponent, rounded
 half-up to the target scale. Anything else (``12,50``, ``7.25-``, ``N/A``,
 ``NaN``, ``12.5f``) or a value too large for the type gives NULL.
 
-``float32`` reproduces the arithmetic of the original batch job, which parsed
-the text as a 32-bit float and turned the float, widened to a double, into a
-decimal through the double's shortest round-trip digits. So ``19.99`` counts
-as ``19.989999771118164`` and ``1234567.89`` as ``1234567.875``. Java's float
+``float32`` reproduces single-precision arithmetic, for reconciling with
+figures computed that way: the text is parsed as a 32-bit float, and the
+float, widened to a double, becomes a decimal through the double's shortest
+round-trip digits. So ``19.99`` counts as ``19.989999771118164`` and
+``1234567.89`` as ``1234567.875``. Java's float
 parser accepts a type suffix such as ``12.5f``; NaN and values that overflow
 the float give NULL.
 

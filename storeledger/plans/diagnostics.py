@@ -117,13 +117,17 @@ def exact_difference(float32_value: F.Column, exact_value: F.Column) -> F.Column
 
 
 def float32_amount_mismatches(lines: DataFrame) -> DataFrame:
-    """Lines whose exact and float32 readings are both valid and differ."""
-    both = _amount_lines(lines).select(
-        "extract_file",
-        "line_no",
+    """Lines whose exact and float32 readings are both valid and differ.
+
+    Both readings are produced by a generator, so the filter on them stays
+    above it instead of being pushed into the scan with both parsers copied
+    into it: each line is parsed once.
+    """
+    readings = F.struct(
         exact_amount(F.col("_t")).alias("exact_amount"),
         float32_amount(F.col("_t")).alias("float32_amount"),
     )
+    both = _amount_lines(lines).select("extract_file", "line_no", F.inline(F.array(readings)))
     return both.where(
         F.col("exact_amount").isNotNull()
         & F.col("float32_amount").isNotNull()
