@@ -107,8 +107,7 @@ def store_branch_totals_float32(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_count(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
-    return sp.group_count(diag.passing_files(lines), _totals(spark, folder))
+    return sp.group_count_from_lines(_lines(spark, folder), _mapping(spark, folder))
 
 
 def sort_by_total(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.operators.headers import drop_header_lines
+from storeledger.operators.headers import drop_header_lines, header_table
 from storeledger.operators.ranking import rank_within, upper_median_within
 from storeledger.operators.sizing import (
     DEFAULT_BROADCAST_BYTES,
@@ -177,6 +177,34 @@ def group_count(passing_files: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def group_count_from_lines(
+    lines: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``group_count`` from extract lines in one scan.
+
+    Lines are reduced to per-customer malformed counts, joined to the mapping
+    with a marker for matched rows, and reduced per file to "any malformed
+    line" and the number of distinct matched (store, branch) pairs. Files
+    whose lines are all header copies have no parsed lines; they come from
+    the first-line table with a count of 0.
+    """
+    heads = header_table(lines)
+    body = parsed_body(lines, "exact", heads=heads)
+    per_customer = body.groupBy("extract_file", *KEY).agg(F.count_if(F.col("reason").isNotNull()).alias("_bad"))
+    marked = broadcast_if_small(mapping.withColumn("_matched", F.lit(True)), max_broadcast_bytes)
+    joined = per_customer.join(marked, KEY, "left")
+    pair = F.when(F.col("_matched"), F.struct("store_number", "branch"))
+    per_file = joined.groupBy("extract_file").agg(
+        F.max("_bad").alias("_bad"), F.count_distinct(pair).alias("group_count")
+    )
+    files = heads.select("extract_file")
+    return (
+        files.join(per_file, "extract_file", "left")
+        .where(F.coalesce(F.col("_bad"), F.lit(0)) == 0)
+        .select("extract_file", F.coalesce("group_count", F.lit(0)).cast("long").alias("group_count"))
+    )
+
+
 def sort_by_total(totals: DataFrame) -> DataFrame:
     """Totals ordered by file, then total, store and branch (binary, nulls first)."""
     return totals.orderBy(F.col("extract_file").asc_nulls_first(), *total_order()).select(
