@@ -15,15 +15,12 @@ TABLES = ["extract_lines", "extract_files", "portfolio"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[4]",
-        app_name="storeledger-tests",
-        conf={
-            "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
-        },
-    )
+    session = build_session("local[4]", app_name="storeledger-tests", conf={"spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
+    # Use the configured checkpoint folder; only a session without one gets
+    # a fresh scratch folder.
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
