@@ -204,3 +204,7 @@ def branch_label_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
     return diag.late_booking_lines(_lines(spark, folder), tables.extract_files(spark, folder))
+
+
+def latest_period_medians(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.latest_period_medians(median_store_branch_sales(spark, folder), tables.extract_files(spark, folder))

@@ -345,3 +345,16 @@ LATE_BOOKING_LINES_SQL = (
   JOIN extract_files f ON f.extract_file = s.extract_file
   WHERE b.booking_date < f.period_start"""
 )
+
+LATEST_PERIOD_MEDIANS_SQL = (
+    _with(_BODY, _sales("exact"), _totals("exact"), _RANKED)
+    + """,
+m AS (SELECT extract_file, total_amount, store_number, branch FROM ranked WHERE idx = n // 2),
+d AS (
+  SELECT f.period_start, f.period_end, m.*,
+         ROW_NUMBER() OVER (PARTITION BY f.period_start
+                            ORDER BY f.period_end DESC NULLS LAST, f.created_at DESC NULLS LAST, m.extract_file DESC) AS r
+  FROM m JOIN extract_files f USING (extract_file)
+)
+SELECT period_start, period_end, extract_file, total_amount, store_number, branch FROM d WHERE r = 1"""
+)

@@ -244,3 +244,27 @@ def upper_median_per_store(totals: DataFrame) -> DataFrame:
     return ranked.where(F.col("_idx") == F.floor(F.col("branch_count") / 2)).select(
         "extract_file", "store_number", "branch", "total_amount", "branch_count"
     )
+
+
+def latest_period_medians(
+    medians: DataFrame, files: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Per period start, the median row of its most complete snapshot.
+
+    Month-to-date files of one period are snapshots, not additions: among
+    the files with a median row, the one with the latest period end (then
+    the latest creation time, then the greatest name) stands for the period.
+    The window groups the files of one period, a handful per month.
+    """
+    periods = broadcast_if_small(
+        files.select("extract_file", "period_start", "period_end", "created_at"), max_broadcast_bytes
+    )
+    dated = medians.join(periods, "extract_file")
+    latest = Window.partitionBy("period_start").orderBy(
+        F.col("period_end").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("extract_file").desc()
+    )
+    return (
+        dated.withColumn("_rank", F.row_number().over(latest))
+        .where(F.col("_rank") == 1)
+        .select("period_start", "period_end", "extract_file", "total_amount", "store_number", "branch")
+    )

@@ -129,3 +129,24 @@ def test_empty_inputs_give_empty_results(spark):
     totals = sp.store_branch_totals(sp.import_sales(lines), mapping)
     assert sp.median_store_branch_sales(totals).count() == 0
     assert sp.upper_median_per_store(totals).count() == 0
+
+
+def test_latest_snapshot_stands_for_its_period(spark):
+    import datetime as dt
+
+    medians = spark.createDataFrame(
+        [("feb_early.csv", Decimal("1.00"), "1", "A"), ("feb_full.csv", Decimal("2.00"), "2", "B"), ("mar.csv", Decimal("3.00"), "3", None)],
+        "extract_file string, total_amount decimal(28,2), store_number string, branch string",
+    )
+    files = spark.createDataFrame(
+        [
+            ("feb_early.csv", dt.date(2025, 2, 1), dt.date(2025, 2, 12), dt.datetime(2025, 2, 13)),
+            ("feb_full.csv", dt.date(2025, 2, 1), dt.date(2025, 2, 28), dt.datetime(2025, 3, 1)),
+            ("feb_failed.csv", dt.date(2025, 2, 1), dt.date(2025, 2, 28), dt.datetime(2025, 3, 2)),
+            ("mar.csv", dt.date(2025, 3, 1), dt.date(2025, 3, 8), dt.datetime(2025, 3, 9)),
+        ],
+        "extract_file string, period_start date, period_end date, created_at timestamp",
+    )
+    got = sorted((r.period_start.month, r.extract_file) for r in sp.latest_period_medians(medians, files).collect())
+    # The failed file has no median row, so the latest snapshot with one wins.
+    assert got == [(2, "feb_full.csv"), (3, "mar.csv")]

@@ -45,6 +45,7 @@ CASES = {
     "portfolio_duplicate_keys": ref.PORTFOLIO_DUPLICATE_KEYS_SQL,
     "branch_label_variants": ref.BRANCH_LABEL_VARIANTS_SQL,
     "late_booking_lines": ref.LATE_BOOKING_LINES_SQL,
+    "latest_period_medians": ref.LATEST_PERIOD_MEDIANS_SQL,
 }
 
 
