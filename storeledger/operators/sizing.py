@@ -74,12 +74,20 @@ def collect_keys(df: DataFrame, column: str, max_keys: int = DEFAULT_MAX_KEYS) -
     return [r[0] for r in rows]
 
 
-def exclude_keys(df: DataFrame, keys_df: DataFrame, column: str, max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
+def exclude_keys(
+    df: DataFrame,
+    keys_df: DataFrame,
+    column: str,
+    max_keys: int = DEFAULT_MAX_KEYS,
+    keys: list | None = None,
+) -> DataFrame:
     """Rows of ``df`` whose ``column`` is not among the values of ``keys_df``.
 
     A short key list becomes an in-set filter; a long one an anti-join.
+    ``keys`` may pass a list already collected with ``collect_keys``.
     """
-    keys = collect_keys(keys_df, column, max_keys)
+    if keys is None:
+        keys = collect_keys(keys_df, column, max_keys)
     if keys is None:
         return df.join(keys_df.select(column).distinct(), column, "left_anti")
     if not keys:
@@ -87,9 +95,16 @@ def exclude_keys(df: DataFrame, keys_df: DataFrame, column: str, max_keys: int =
     return df.where(~F.col(column).isin(keys))
 
 
-def keep_keys(df: DataFrame, keys_df: DataFrame, column: str, max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
+def keep_keys(
+    df: DataFrame,
+    keys_df: DataFrame,
+    column: str,
+    max_keys: int = DEFAULT_MAX_KEYS,
+    keys: list | None = None,
+) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the values of ``keys_df``."""
-    keys = collect_keys(keys_df, column, max_keys)
+    if keys is None:
+        keys = collect_keys(keys_df, column, max_keys)
     if keys is None:
         return df.join(keys_df.select(column).distinct(), column, "left_semi")
     return df.where(F.col(column).isin(keys)) if keys else df.limit(0)
