@@ -8,7 +8,9 @@ them, out of DataFrame operations:
 1. range-partition the rows into B buckets on the full sort key and sort
    within each bucket, so bucket b holds a contiguous run of the order;
 2. tag each row with its bucket and its place in the bucket;
-3. checkpoint, so that every later pass sees the same buckets;
+3. write the tagged rows once as a Parquet table in the session's shared
+   checkpoint folder, partitioned by bucket: this cuts the lineage, so every
+   later pass sees the same buckets, and lets a pass read one bucket only;
 4. count the rows per bucket (B numbers reach the driver) and add each
    bucket's offset to the in-bucket place.
 
@@ -19,6 +21,7 @@ per-group size use an ordinary partitioned window instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 
 from storeledger.session import checkpoint_dir, shuffle_partitions
 
-_BUCKET = "_rank_bucket"
-_PLACE = "_rank_place"
+_BUCKET = "rank_bucket"
+_PLACE = "rank_place"
 # monotonically_increasing_id keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
 
@@ -37,7 +40,7 @@ def _sort_columns(order: Sequence[str | Column]) -> list[Column]:
 
 
 def _bucketed(df: DataFrame, order: Sequence[str | Column], buckets: int | None) -> tuple[DataFrame, list[int], list[int]]:
-    """Range-bucket, tag and checkpoint ``df``; return it with bucket offsets and sizes."""
+    """Range-bucket, tag and write ``df``; return it with bucket offsets and sizes."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     n_buckets = max(1, buckets or shuffle_partitions(spark))
@@ -50,8 +53,11 @@ def _bucketed(df: DataFrame, order: Sequence[str | Column], buckets: int | None)
             _PLACE,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_BUCKET).cast("long"), _PARTITION_SHIFT),
         )
-        .checkpoint(eager=True)
     )
+    # Each task holds one bucket, so each bucket folder gets one file.
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ranked-{uuid.uuid4().hex}"
+    tagged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = dict(tagged.groupBy(_BUCKET).count().collect())
     sizes = [int(counts.get(b, 0)) for b in range(n_buckets)]
     offsets, running = [], 0
