@@ -12,10 +12,13 @@ Input DataFrames have the shape of the ``extract_lines`` table:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.operators.sizing import local_broadcast
+from storeledger.operators.sizing import DEFAULT_MAX_KEYS, local_broadcast
+from storeledger.operators.validation import file_facts
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -70,3 +73,69 @@ def drop_header_lines(
 ) -> DataFrame:
     """Lines that are not equal to their file's line 1, columns unchanged."""
     return flag_header_lines(lines, max_broadcast_bytes, heads).where(~F.col("is_header")).drop("is_header")
+
+
+@dataclass(frozen=True)
+class ImportPlan:
+    """What the import needs to know about each file before reading its rows.
+
+    ``heads`` is the first-line table to join (broadcast when collected).
+    ``failed`` holds the rejected files; ``failed_names`` their names when
+    they were collected (else None), and ``failed_is_local`` tells whether
+    ``failed`` is a collected, size-checked table that may be broadcast.
+    """
+
+    heads: DataFrame
+    failed: DataFrame
+    failed_names: list | None
+    failed_is_local: bool
+
+    def _filter(self, lines: DataFrame, keep_failed: bool) -> DataFrame:
+        names = self.failed_names
+        if names is not None and len(names) <= DEFAULT_MAX_KEYS:
+            # A short list becomes an in-set filter that reaches the scan.
+            if not names:
+                return lines.limit(0) if keep_failed else lines
+            listed = F.col("extract_file").isin(names)
+            return lines.where(listed if keep_failed else ~listed)
+        failed = F.broadcast(self.failed) if self.failed_is_local else self.failed
+        return lines.join(failed, "extract_file", "left_semi" if keep_failed else "left_anti")
+
+    def passing(self, lines: DataFrame) -> DataFrame:
+        """Lines of files that pass validation."""
+        return self._filter(lines, keep_failed=False)
+
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """Lines of rejected files."""
+        return self._filter(lines, keep_failed=True)
+
+
+def plan_import(
+    lines: DataFrame,
+    mode: str = "exact",
+    max_files: int = MAX_HEADER_FILES,
+    max_bytes: int = MAX_HEADER_BYTES,
+) -> ImportPlan:
+    """Collect each file's line 1 and validity in one pass over the lines.
+
+    With up to ``max_files`` files (and ``max_bytes`` of first lines) the
+    facts come to the driver once, as Arrow batches: the first lines become
+    a broadcast table and the rejected files a name list. With more files
+    the facts stay distributed and are joined instead.
+    """
+    facts = file_facts(lines, mode)
+    local = facts.limit(max_files + 1).toPandas()
+    fits = len(local) <= max_files and int(local.memory_usage(index=False, deep=True).sum()) <= max_bytes
+    if fits:
+        spark = lines.sparkSession
+        heads = spark.createDataFrame(local[["extract_file", "first_line"]], "extract_file string, first_line string")
+        heads = F.broadcast(heads.where(F.col("first_line").isNotNull()))
+        names = [str(n) for n in local.loc[local["failed"].astype(bool), "extract_file"]]
+        failed = spark.createDataFrame([(n,) for n in names], "extract_file string")
+        return ImportPlan(heads, failed, names, True)
+    return ImportPlan(
+        facts.where(F.col("first_line").isNotNull()).select("extract_file", "first_line"),
+        facts.where(F.col("failed")).select("extract_file"),
+        None,
+        False,
+    )

@@ -18,10 +18,9 @@ from storeledger.functions.fields import MIN_FIELDS, field, split_tabs
 from storeledger.operators.headers import drop_header_lines, flag_header_lines
 from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from storeledger.operators.validation import file_status, parse_lines, positional_fields, status_label
-from storeledger.plans.sales import KEY
+from storeledger.plans.sales import KEY, SALES_COLUMNS
+from storeledger.plans.sales import passing_body as sp_passing_body
 from storeledger.sources.outputs import write_new
-from storeledger.plans.sales import parsed_body as sp_parsed_body
-from storeledger.plans.sales import passing_sales as sp_passing_sales
 
 
 def extract_file_validation(
@@ -198,9 +197,8 @@ def unmatched_sales_keys(
     """Per file, cleaned customer keys with no portfolio row, with lines and amount.
 
     ``per_customer`` holds ``extract_file, store_number, customer_number,
-    amount, sale_lines`` (``sales.customer_sums`` or
-    ``sales.passing_customer_sums``), so only one row per key and file meets
-    the join.
+    amount, sale_lines`` (``sales.customer_sums``), so only one row per key
+    and file meets the join.
     """
     keys = mapping.select(*KEY).where(F.col("store_number").isNotNull() & F.col("customer_number").isNotNull()).distinct()
     unmatched = per_customer.join(broadcast_if_small(keys, max_broadcast_bytes), KEY, "left_anti")
@@ -311,11 +309,11 @@ def late_booking_lines(
     number of days between. Lines whose booking date does not parse are not
     listed.
     """
-    body = sp_parsed_body(lines).withColumn(
+    body = sp_passing_body(lines).withColumn(
         "booking_date",
         F.try_to_timestamp(field(split_tabs(F.col("line"), 15), BOOKING_DATE_FIELD), F.lit("yyyyMMdd")).cast("date"),
     )
-    sales = sp_passing_sales(body, extra_columns=("booking_date",))
+    sales = body.select(*SALES_COLUMNS, "booking_date")
     periods = broadcast_if_small(files.select("extract_file", "period_start"), max_broadcast_bytes)
     late = sales.join(periods, "extract_file").where(F.col("booking_date") < F.col("period_start"))
     return late.select(

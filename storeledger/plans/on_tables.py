@@ -33,7 +33,7 @@ def _mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, folder: str, mode: str = "exact") -> DataFrame:
-    return sp.store_branch_totals_from_lines(_lines(spark, folder), _mapping(spark, folder), mode)
+    return sp.store_branch_totals(_sales(spark, folder, mode), _mapping(spark, folder), mode)
 
 
 # -- import -----------------------------------------------------------------
@@ -182,7 +182,7 @@ def quoted_tab_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _customer_sums(spark: SparkSession, folder: str) -> DataFrame:
-    return sp.passing_customer_sums(sp.parsed_body(_lines(spark, folder)))
+    return sp.customer_sums(_sales(spark, folder))
 
 
 def unmatched_sales_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Each extract file is one month-to-date snapshot, so every total and median is
 computed per file. The chain is:
 
-    extract lines -> drop header copies -> parse -> reject failed files
+    extract lines -> per-file line 1 and validity (one aggregate)
+                  -> passing files' lines -> drop header copies -> parse
                   -> sales (file, line, store, customer, amount)
     portfolio     -> branch mapping (store, customer, branch)
     sales x mapping (many-to-many, exact key strings) -> totals per
@@ -19,14 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.operators.headers import drop_header_lines, header_table
+from storeledger.operators.headers import ImportPlan, drop_header_lines, plan_import
 from storeledger.operators.ranking import rank_within, upper_median_within
-from storeledger.operators.sizing import (
-    DEFAULT_BROADCAST_BYTES,
-    DEFAULT_MAX_KEYS,
-    broadcast_if_small,
-    exclude_keys,
-)
+from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from storeledger.operators.validation import parse_lines
 
 # Result types of a total: the exact sum of DECIMAL(18,2) amounts, and of
@@ -55,27 +51,25 @@ def parsed_body(lines: DataFrame, mode: str = "exact", heads: DataFrame | None =
     return parse_lines(drop_header_lines(lines, heads=heads), mode)
 
 
-def passing_sales(
-    body: DataFrame, max_failed_files: int = DEFAULT_MAX_KEYS, extra_columns: tuple[str, ...] = ()
-) -> DataFrame:
-    """Rows of parsed lines from files with no malformed line.
+def passing_body(lines: DataFrame, mode: str = "exact", plan: ImportPlan | None = None) -> DataFrame:
+    """Parsed non-header lines of passing files, in two passes over the lines.
 
-    The failed files are found by one aggregate; a short list becomes an
-    in-set filter, so the sales rows are never shuffled for it.
-    ``extra_columns`` of the parsed lines are kept after the sales columns.
+    The first pass (``plan_import``) finds every file's line 1 and whether
+    it fails; the second reads only passing files' lines (the file filter
+    reaches the scan), drops header copies and parses them.
     """
-    failed = body.where(F.col("reason").isNotNull()).select("extract_file")
-    return exclude_keys(body, failed, "extract_file", max_failed_files).select(*SALES_COLUMNS, *extra_columns)
+    plan = plan or plan_import(lines, mode)
+    return parse_lines(drop_header_lines(plan.passing(lines), heads=plan.heads), mode)
 
 
-def import_sales(lines: DataFrame, mode: str = "exact", max_failed_files: int = DEFAULT_MAX_KEYS) -> DataFrame:
+def import_sales(lines: DataFrame, mode: str = "exact") -> DataFrame:
     """The typed sales table: one row per non-header line of each passing file.
 
     ``extract_file, line_no, store_number, customer_number, amount``; the
     amount is DECIMAL(18,2) in ``exact`` mode and DECIMAL(38,18) in
     ``float32`` mode. A file with any malformed line gives no rows.
     """
-    return passing_sales(parsed_body(lines, mode), max_failed_files)
+    return passing_body(lines, mode).select(*SALES_COLUMNS)
 
 
 def branch_mapping(portfolio: DataFrame) -> DataFrame:
@@ -139,32 +133,20 @@ def store_branch_totals(
     return totals_from_customer_sums(customer_sums(sales), mapping, mode, max_broadcast_bytes)
 
 
-def passing_customer_sums(body: DataFrame) -> DataFrame:
-    """Per (file, store, customer) amount sums and line counts of passing files.
-
-    The same aggregation that sums amounts counts malformed lines per group;
-    a per-file window over the aggregated rows (not over the lines) then
-    drops every group of a file with any malformed line. So the lines are
-    scanned once, and no line is shuffled, only partial sums.
-    """
-    per_group = body.groupBy("extract_file", *KEY).agg(
-        F.sum("amount").alias("amount"),
-        F.count(F.lit(1)).alias("sale_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("_bad"),
-    )
-    file_bad = F.max("_bad").over(Window.partitionBy("extract_file"))
-    return per_group.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0).drop("_bad", "_file_bad")
-
-
 def store_branch_totals_from_lines(
     lines: DataFrame,
     mapping: DataFrame,
     mode: str = "exact",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Totals straight from extract lines: header rule, validation and sums in one scan."""
-    per_customer = passing_customer_sums(parsed_body(lines, mode))
-    return totals_from_customer_sums(per_customer, mapping, mode, max_broadcast_bytes)
+    """Totals straight from extract lines, reading the lines twice.
+
+    One pass finds the failed files and first lines; the second sums the
+    passing files' amounts per customer (partial aggregation on the map
+    side) before the join.
+    """
+    sales = passing_body(lines, mode).select(*SALES_COLUMNS)
+    return store_branch_totals(sales, mapping, mode, max_broadcast_bytes)
 
 
 def group_count(passing_files: DataFrame, totals: DataFrame) -> DataFrame:
@@ -180,29 +162,16 @@ def group_count(passing_files: DataFrame, totals: DataFrame) -> DataFrame:
 def group_count_from_lines(
     lines: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """``group_count`` from extract lines in one scan.
+    """``group_count`` from extract lines: passing files and their totals.
 
-    Lines are reduced to per-customer malformed counts, joined to the mapping
-    with a marker for matched rows, and reduced per file to "any malformed
-    line" and the number of distinct matched (store, branch) pairs. Files
-    whose lines are all header copies have no parsed lines; they come from
-    the first-line table with a count of 0.
+    Passing files are the files with a line 1 that the import plan does not
+    reject, header-only files included (they count 0).
     """
-    heads = header_table(lines)
-    body = parsed_body(lines, "exact", heads=heads)
-    per_customer = body.groupBy("extract_file", *KEY).agg(F.count_if(F.col("reason").isNotNull()).alias("_bad"))
-    marked = broadcast_if_small(mapping.withColumn("_matched", F.lit(True)), max_broadcast_bytes)
-    joined = per_customer.join(marked, KEY, "left")
-    pair = F.when(F.col("_matched"), F.struct("store_number", "branch"))
-    per_file = joined.groupBy("extract_file").agg(
-        F.max("_bad").alias("_bad"), F.count_distinct(pair).alias("group_count")
-    )
-    files = heads.select("extract_file")
-    return (
-        files.join(per_file, "extract_file", "left")
-        .where(F.coalesce(F.col("_bad"), F.lit(0)) == 0)
-        .select("extract_file", F.coalesce("group_count", F.lit(0)).cast("long").alias("group_count"))
-    )
+    plan = plan_import(lines)
+    sales = passing_body(lines, plan=plan).select(*SALES_COLUMNS)
+    totals = store_branch_totals(sales, mapping, "exact", max_broadcast_bytes)
+    passing = plan.passing(plan.heads.select("extract_file"))
+    return group_count(passing, totals)
 
 
 def sort_by_total(totals: DataFrame) -> DataFrame:
