@@ -113,3 +113,45 @@ def test_duplicate_lines_counted_per_file(spark):
     lines = make_lines(spark, {"f.csv": [HEADER, a, a, "", "", a], "g.csv": [HEADER, a]})
     got = sorted(tuple(r) for r in diagnostics.duplicate_extract_lines(lines).collect())
     assert got == [("f.csv", "", 2, 4), ("f.csv", a, 3, 2)]
+
+
+def test_file_facts_decide_failures_in_one_aggregate(spark):
+    from storeledger.operators.headers import plan_import
+
+    good = sale_line('"0001"', '"01"', "5.00")
+    short = tab("only", "three", "fields")
+    lines = make_lines(
+        spark,
+        {
+            "copies.csv": [HEADER, good, HEADER, good],
+            "lower.csv": [HEADER, good, HEADER.lower()],
+            "headerless.csv": [good, good, sale_line('"0002"', '"01"', "6.00")],
+            "short_first.csv": [short, good, short, short],
+            "two_bad.csv": [HEADER, short, tab("x")],
+            "one_bad_repeated.csv": [HEADER, short, short],
+            "header_only.csv": [HEADER, HEADER],
+        },
+    )
+    plan = plan_import(lines)
+    assert sorted(plan.failed_names) == ["lower.csv", "one_bad_repeated.csv", "two_bad.csv"]
+    heads = {r.extract_file: r.first_line for r in plan.heads.collect()}
+    assert heads["short_first.csv"] == short and heads["headerless.csv"] == good
+    imported = sorted((r.extract_file, r.line_no) for r in sp.import_sales(lines).collect())
+    assert imported == [("copies.csv", 2), ("copies.csv", 4), ("headerless.csv", 3), ("short_first.csv", 2)]
+
+
+def test_import_plan_fallback_matches_collected_plan(spark):
+    from storeledger.operators.headers import plan_import
+
+    good = sale_line('"0001"', '"01"', "5.00")
+    lines = make_lines(
+        spark,
+        {"a.csv": [HEADER, good, HEADER], "b.csv": [HEADER, good, "bad"], "c.csv": [good, good, sale_line('"7"', '"2"', "1.50")]},
+    )
+    collected = plan_import(lines)
+    distributed = plan_import(lines, max_files=1)
+    assert collected.failed_names == ["b.csv"] and distributed.failed_names is None
+    for plan in (collected, distributed):
+        body = sp.passing_body(lines, plan=plan)
+        assert sorted((r.extract_file, r.line_no) for r in body.collect()) == [("a.csv", 2), ("c.csv", 3)]
+        assert [r.extract_file for r in plan.rejected(lines).select("extract_file").distinct().collect()] == ["b.csv"]
