@@ -113,29 +113,35 @@ class ImportPlan:
 def plan_import(
     lines: DataFrame,
     mode: str = "exact",
-    max_files: int = MAX_HEADER_FILES,
+    max_rows: int = MAX_HEADER_FILES,
     max_bytes: int = MAX_HEADER_BYTES,
 ) -> ImportPlan:
-    """Collect each file's line 1 and validity in one pass over the lines.
+    """Find each file's line 1 and validity in one pass over the lines.
 
-    With up to ``max_files`` files (and ``max_bytes`` of first lines) the
-    facts come to the driver once, as Arrow batches: the first lines become
-    a broadcast table and the rejected files a name list. With more files
-    the facts stay distributed and are joined instead.
+    The per-file facts (``file_facts``: line 1 and the distinct malformed
+    texts) come to the driver once, as Arrow batches, when they fit
+    ``max_rows`` and ``max_bytes``: line 1 becomes a broadcast table and
+    the rejected files a name list. Otherwise they stay distributed and are
+    joined instead.
     """
     facts = file_facts(lines, mode)
-    local = facts.limit(max_files + 1).toPandas()
-    fits = len(local) <= max_files and int(local.memory_usage(index=False, deep=True).sum()) <= max_bytes
-    if fits:
-        spark = lines.sparkSession
-        heads = spark.createDataFrame(local[["extract_file", "first_line"]], "extract_file string, first_line string")
-        heads = F.broadcast(heads.where(F.col("first_line").isNotNull()))
-        names = [str(n) for n in local.loc[local["failed"].astype(bool), "extract_file"]]
-        failed = spark.createDataFrame([(n,) for n in names], "extract_file string")
-        return ImportPlan(heads, failed, names, True)
-    return ImportPlan(
-        facts.where(F.col("first_line").isNotNull()).select("extract_file", "first_line"),
-        facts.where(F.col("failed")).select("extract_file"),
-        None,
-        False,
+    is_first = F.col("first_line_no") == 1
+    rejects = (F.col("malformed") > 0) & ~is_first
+    local = facts.limit(max_rows + 1).toPandas()
+    fits = len(local) <= max_rows and int(local.memory_usage(index=False, deep=True).sum()) <= max_bytes
+    if not fits:
+        return ImportPlan(
+            facts.where(is_first).select("extract_file", F.col("line").alias("first_line")),
+            facts.where(rejects).select("extract_file").distinct(),
+            None,
+            False,
+        )
+    spark = lines.sparkSession
+    first = local[local["first_line_no"] == 1]
+    heads = spark.createDataFrame(
+        first[["extract_file", "line"]].rename(columns={"line": "first_line"}), "extract_file string, first_line string"
     )
+    bad = local[(local["malformed"] > 0) & (local["first_line_no"] != 1)]
+    names = sorted({str(n) for n in bad["extract_file"]})
+    failed = spark.createDataFrame([(n,) for n in names], "extract_file string")
+    return ImportPlan(F.broadcast(heads), failed, names, True)

@@ -100,24 +100,21 @@ def status_label(line_count: Column, malformed: Column) -> Column:
 
 
 def file_facts(lines: DataFrame, mode: str = "exact") -> DataFrame:
-    """One row per file: its line 1 and whether the file fails validation.
-
-    Copies of line 1 are exempt from validation, so a file fails exactly
-    when it has a malformed line whose text differs from line 1. One
-    aggregate answers that without knowing line 1 beforehand: per file, the
-    text of line 1, the number of malformed lines, and the smallest and
-    largest malformed text. The file fails when there are malformed lines
-    and they are not all equal to line 1. Map-side partial aggregation keeps
-    three strings per file and task, whatever the file's size.
+    """Per file, the distinct texts of its line 1 and of its malformed lines.
+
+    Returns ``extract_file, line, first_line_no, malformed`` with one row per
+    distinct (file, text) among lines that are malformed or are line 1.
+    The row whose ``first_line_no`` is 1 holds the file's line 1; every
+    other row's text differs from it, so the file fails exactly when such a
+    row has ``malformed > 0`` (copies of line 1 are exempt from validation).
+
+    Only malformed lines and first lines reach the shuffle, and the grouping
+    keeps fixed-width buffers, so it stays a hash aggregation with map-side
+    partial results.
     """
     parsed = parse_lines(lines, mode)
     bad = F.col("reason").isNotNull()
-    per_file = parsed.groupBy("extract_file").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
-        F.count_if(bad).alias("_bad"),
-        F.min(F.when(bad, F.col("line"))).alias("_lo"),
-        F.max(F.when(bad, F.col("line"))).alias("_hi"),
+    marked = parsed.where(bad | (F.col("line_no") == 1)).select("extract_file", "line", "line_no", bad.alias("_bad"))
+    return marked.groupBy("extract_file", "line").agg(
+        F.min("line_no").alias("first_line_no"), F.count_if(F.col("_bad")).alias("malformed")
     )
-    only_copies = F.coalesce((F.col("_lo") == F.col("_hi")) & (F.col("_lo") == F.col("first_line")), F.lit(False))
-    failed = (F.col("_bad") > 0) & ~only_copies
-    return per_file.select("extract_file", "first_line", failed.alias("failed"))

@@ -1,14 +1,19 @@
 """Sales import, the sale-to-branch join, totals and per-file medians.
 
 Each extract file is one month-to-date snapshot, so every total and median is
-computed per file. The chain is:
+computed per file. Row-level results take two passes over the lines:
 
-    extract lines -> per-file line 1 and validity (one aggregate)
-                  -> passing files' lines -> drop header copies -> parse
-                  -> sales (file, line, store, customer, amount)
-    portfolio     -> branch mapping (store, customer, branch)
-    sales x mapping (many-to-many, exact key strings) -> totals per
-    (file, store, branch) -> rank within file -> row at floor(n / 2)
+    per-file facts (line 1, distinct malformed texts; one small aggregate)
+    -> passing files' lines -> drop header copies -> parse
+    -> sales (file, line, store, customer, amount)
+
+Totals take one parsing pass after the first lines are read:
+
+    lines -> drop header copies -> parse -> sums and malformed counts per
+    (file, store, customer) -> drop files with malformed lines (a per-file
+    window over those sums) -> x branch mapping (many-to-many, exact key
+    strings) -> totals per (file, store, branch) -> rank within file -> row
+    at floor(n / 2)
 
 Keys are cleaned on the extract side only, so a portfolio key with leading
 zeros or a trailing space never matches. A null branch is a group of its own.
@@ -20,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.operators.headers import ImportPlan, drop_header_lines, plan_import
+from storeledger.operators.headers import ImportPlan, drop_header_lines, header_table, plan_import
 from storeledger.operators.ranking import rank_within, upper_median_within
 from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from storeledger.operators.validation import parse_lines
@@ -133,20 +138,32 @@ def store_branch_totals(
     return totals_from_customer_sums(customer_sums(sales), mapping, mode, max_broadcast_bytes)
 
 
+def passing_customer_sums(body: DataFrame) -> DataFrame:
+    """Per (file, store, customer) amount sums and line counts of passing files.
+
+    The same aggregation that sums amounts counts malformed lines per group;
+    a per-file window over the aggregated rows (not over the lines) then
+    drops every group of a file with any malformed line. So the lines are
+    scanned once, and no line is shuffled, only partial sums.
+    """
+    per_group = body.groupBy("extract_file", *KEY).agg(
+        F.sum("amount").alias("amount"),
+        F.count(F.lit(1)).alias("sale_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("_bad"),
+    )
+    file_bad = F.max("_bad").over(Window.partitionBy("extract_file"))
+    return per_group.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0).drop("_bad", "_file_bad")
+
+
 def store_branch_totals_from_lines(
     lines: DataFrame,
     mapping: DataFrame,
     mode: str = "exact",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Totals straight from extract lines, reading the lines twice.
-
-    One pass finds the failed files and first lines; the second sums the
-    passing files' amounts per customer (partial aggregation on the map
-    side) before the join.
-    """
-    sales = passing_body(lines, mode).select(*SALES_COLUMNS)
-    return store_branch_totals(sales, mapping, mode, max_broadcast_bytes)
+    """Totals straight from extract lines: header rule, validation and sums in one scan."""
+    per_customer = passing_customer_sums(parsed_body(lines, mode))
+    return totals_from_customer_sums(per_customer, mapping, mode, max_broadcast_bytes)
 
 
 def group_count(passing_files: DataFrame, totals: DataFrame) -> DataFrame:
@@ -162,16 +179,29 @@ def group_count(passing_files: DataFrame, totals: DataFrame) -> DataFrame:
 def group_count_from_lines(
     lines: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """``group_count`` from extract lines: passing files and their totals.
+    """``group_count`` from extract lines in one scan.
 
-    Passing files are the files with a line 1 that the import plan does not
-    reject, header-only files included (they count 0).
+    Lines are reduced to per-customer malformed counts, joined to the mapping
+    with a marker for matched rows, and reduced per file to "any malformed
+    line" and the number of distinct matched (store, branch) pairs. Files
+    whose lines are all header copies have no parsed lines; they come from
+    the first-line table with a count of 0.
     """
-    plan = plan_import(lines)
-    sales = passing_body(lines, plan=plan).select(*SALES_COLUMNS)
-    totals = store_branch_totals(sales, mapping, "exact", max_broadcast_bytes)
-    passing = plan.passing(plan.heads.select("extract_file"))
-    return group_count(passing, totals)
+    heads = header_table(lines)
+    body = parsed_body(lines, "exact", heads=heads)
+    per_customer = body.groupBy("extract_file", *KEY).agg(F.count_if(F.col("reason").isNotNull()).alias("_bad"))
+    marked = broadcast_if_small(mapping.withColumn("_matched", F.lit(True)), max_broadcast_bytes)
+    joined = per_customer.join(marked, KEY, "left")
+    pair = F.when(F.col("_matched"), F.struct("store_number", "branch"))
+    per_file = joined.groupBy("extract_file").agg(
+        F.max("_bad").alias("_bad"), F.count_distinct(pair).alias("group_count")
+    )
+    files = heads.select("extract_file")
+    return (
+        files.join(per_file, "extract_file", "left")
+        .where(F.coalesce(F.col("_bad"), F.lit(0)) == 0)
+        .select("extract_file", F.coalesce("group_count", F.lit(0)).cast("long").alias("group_count"))
+    )
 
 
 def sort_by_total(totals: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def test_import_plan_fallback_matches_collected_plan(spark):
         {"a.csv": [HEADER, good, HEADER], "b.csv": [HEADER, good, "bad"], "c.csv": [good, good, sale_line('"7"', '"2"', "1.50")]},
     )
     collected = plan_import(lines)
-    distributed = plan_import(lines, max_files=1)
+    distributed = plan_import(lines, max_rows=1)
     assert collected.failed_names == ["b.csv"] and distributed.failed_names is None
     for plan in (collected, distributed):
         body = sp.passing_body(lines, plan=plan)
