@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.operators.sizing import DEFAULT_MAX_KEYS, local_broadcast
+from storeledger.operators.sizing import DEFAULT_MAX_KEYS, collect_if_small, local_broadcast
 from storeledger.operators.validation import file_facts
 
 
@@ -124,12 +124,14 @@ def plan_import(
     the rejected files a name list. Otherwise they stay distributed and are
     joined instead.
     """
-    facts = file_facts(lines, mode)
     is_first = F.col("first_line_no") == 1
     rejects = (F.col("malformed") > 0) & ~is_first
-    local = facts.limit(max_rows + 1).toPandas()
-    fits = len(local) <= max_rows and int(local.memory_usage(index=False, deep=True).sum()) <= max_bytes
-    if not fits:
+    # Only line 1's text is needed on the driver; malformed texts stay behind.
+    facts = file_facts(lines, mode).select(
+        "extract_file", F.when(is_first, F.col("line")).alias("line"), "first_line_no", "malformed"
+    )
+    local = collect_if_small(facts, max_rows, max_bytes)
+    if local is None:
         return ImportPlan(
             facts.where(is_first).select("extract_file", F.col("line").alias("first_line")),
             facts.where(rejects).select("extract_file").distinct(),

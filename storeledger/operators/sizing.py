@@ -8,6 +8,7 @@ shuffle join (with adaptive skew splitting). Lists of keys that feed an
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,19 +46,32 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     return df
 
 
+def collect_if_small(df: DataFrame, max_rows: int, max_bytes: int):
+    """``df`` as a pandas frame when it has at most ``max_rows`` rows and ``max_bytes``.
+
+    The frame is computed once into Spark's cache, measured there with one
+    aggregate, and only then collected (as Arrow batches), so nothing over
+    the budget ever reaches the driver. Returns None when it does not fit.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = cached.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(cached)).alias("b")).first()
+        if stats["n"] > max_rows or (stats["b"] or 0) > max_bytes:
+            return None
+        return cached.toPandas()
+    finally:
+        cached.unpersist()
+
+
 def local_broadcast(df: DataFrame, max_rows: int = 20_000, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame | None:
     """``df`` collected once and re-made as a broadcast local table, if small.
 
-    At most ``max_rows + 1`` rows reach the driver (as a broadcast would
-    bring them there anyway); None when there are more rows or more bytes
-    than allowed, so the caller plans a shuffle join instead.
+    Nothing over ``max_rows`` rows or ``max_bytes`` reaches the driver (a
+    broadcast would bring the rows there anyway); None when it does not fit,
+    so the caller plans a shuffle join instead.
     """
-    # Arrow batches carry the rows to the driver and back without building
-    # a Python object per row.
-    local = df.limit(max_rows + 1).toPandas()
-    if len(local) > max_rows:
-        return None
-    if int(local.memory_usage(index=False, deep=True).sum()) > max_bytes:
+    local = collect_if_small(df, max_rows, max_bytes)
+    if local is None:
         return None
     return F.broadcast(df.sparkSession.createDataFrame(local, schema=df.schema))
 
