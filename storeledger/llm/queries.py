@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.decontamination import benchmark_hits
+from storeledger.llm.repeated_passages import without_repeated_passages
 from storeledger.sources.tables import read_table
 
 
@@ -28,3 +29,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that recur anywhere.
+
+    ``doc_id, n_words, n_removed, kept_sha256``.
+    """
+    kept = without_repeated_passages(read_table(spark, folder, "documents"), size=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
