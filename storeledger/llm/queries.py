@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.decontamination import benchmark_hits
+from storeledger.llm.html_text import extract_main_text
 from storeledger.llm.repeated_passages import without_repeated_passages
+from storeledger.llm.storage import new_path
+from storeledger.llm.warc import read_archives, write_archives
 from storeledger.sources.tables import read_table
 
 
@@ -38,3 +41,28 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """
     kept = without_repeated_passages(read_table(spark, folder, "documents"), size=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page: ``page_id, url, text, n_chars``."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", extract_main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def deduplicated_web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages, equal payloads of 100 bytes or more once, and read the archives back.
+
+    ``page_id, payload_bytes, payload_digest, record_type, refers_to, url``.
+    """
+    path = new_path(spark, "web-archive")
+    pages = read_table(spark, folder, "pages")
+    write_archives(pages, path, min_bytes=100)
+    id_type = pages.schema["page_id"].dataType
+    return read_archives(spark, path, with_payload=False).select(
+        F.col("record_id").cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+        "url",
+    )
