@@ -122,7 +122,7 @@ def _window_rows(documents: DataFrame, candidates: DataFrame, size: int) -> Data
             columns = [_signed(whole[start + offsets[text]]), batch.column("doc").take(pa.array(text)), place, place]
             yield pa.record_batch(columns, names=["window", "doc", "first", "last"])
 
-    joined = documents.join(wanted, "doc").select("doc", "text", "wanted")
+    joined = documents.join(wanted, "doc").select("id", "doc", "text", "wanted")
     return joined.mapInArrow(compare, "window bigint, doc bigint, first int, last int")
 
 
@@ -136,10 +136,11 @@ def _spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     """Ranges of windows that also start elsewhere: ``doc, first, last``, in no order.
 
-    ``documents`` has ``doc``, a hash of the text, and ``text``. Ranges may
-    overlap; copies of a text share theirs.
+    ``documents`` has ``id``, ``doc``, a hash of the text, and ``text``. Ranges
+    may overlap; copies of a text share theirs. The result stays unevaluated, so
+    that a query which joins it with ``documents`` shuffles the texts once.
     """
-    seeds = stored(_seeds(documents, size), "passage-seeds")
+    seeds = _seeds(documents.select("doc", "text"), size)
     sides = _repeating(seeds, "seed").select(
         "seed",
         "doc",
@@ -153,7 +154,7 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     doubled = stored(_repeating(sides.where("first <= last"), "seed", "wide"), "passage-candidates")
     around = doubled.groupBy("seed", "wide").agg((F.min("stretch") == F.max("stretch")).alias("alike"))
     judged = doubled.join(around, ["seed", "wide"])
-    windows = stored(_window_rows(documents, judged.where("not alike"), size), "passage-windows")
+    windows = _window_rows(documents, judged.where("not alike"), size)
     return judged.where("alike").select("doc", "first", "last").union(_repeating(windows, "window").select("doc", "first", "last"))
 
 
@@ -175,7 +176,7 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
         raise ValueError(f"size must be at least 4, not {size}")
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("text"))
-    removed = repeated_windows(texts.select("doc", "text"), size).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    removed = repeated_windows(texts, size).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
     schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("n_words bigint, n_removed bigint, text string")])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,4 +193,4 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
             columns = [batch.column("id"), pa.array(n_words), pa.array(n_words - np.diff(before)), pc.binary_join(lists, " ")]
             yield pa.record_batch(columns, names=schema.names)
 
-    return texts.join(removed, "doc", "left").select("id", "text", "removed").mapInArrow(keep, schema).withColumnRenamed("id", id_col)
+    return texts.join(removed, "doc", "left").select("id", "doc", "text", "removed").mapInArrow(keep, schema).withColumnRenamed("id", id_col)
