@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.html_text import extract_main_text
+from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.repeated_passages import without_repeated_passages
 from storeledger.llm.storage import new_path
 from storeledger.llm.warc import read_archives, write_archives
@@ -66,3 +67,11 @@ def deduplicated_web_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast(id_type).alias("refers_to"),
         "url",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 90 % of their distinct 3-word shingles.
+
+    ``doc_id, n_shingles, component_id``.
+    """
+    return near_duplicate_components(read_table(spark, folder, "documents"), size=3, percent=90)
