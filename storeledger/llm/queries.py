@@ -6,6 +6,8 @@ parameters to the whole table and returns the whole result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,19 @@ from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.html_text import extract_main_text
 from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.repeated_passages import without_repeated_passages
+from storeledger.llm.sentencepiece_codec import decoder, encoder, read_vocabulary
 from storeledger.llm.storage import new_path
+from storeledger.llm.token_counts import piece_scores, token_counter
 from storeledger.llm.warc import read_archives, write_archives
 from storeledger.sources.tables import read_table
 
+VOCABULARY = "piece_bpe_32k.model"
+
+
+def vocabulary_file() -> str:
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat 10 consecutive words of a benchmark item.
@@ -75,3 +86,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     ``doc_id, n_shingles, component_id``.
     """
     return near_duplicate_components(read_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def varied_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids with a tenth of the merges dropped, decoded again to check them.
+
+    ``doc_id, token_ids, n_tokens, restored``; ``restored`` tells whether the
+    decoded ids equal the text, taking a null text as empty.
+    """
+    vocabulary = read_vocabulary(vocabulary_file())
+    encoded = read_table(spark, folder, "documents").select("doc_id", "text", encoder(spark, vocabulary, dropout=0.1, seed=1)("text").alias("token_ids"))
+    decoded = encoded.withColumn("decoded", decoder(spark, vocabulary)("token_ids"))
+    return decoded.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document under a unigram model: ``doc_id, n_tokens``."""
+    count = token_counter(spark, piece_scores(vocabulary_file()))
+    return read_table(spark, folder, "documents").select("doc_id", count("text").alias("n_tokens"))
