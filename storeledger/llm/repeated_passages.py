@@ -141,7 +141,7 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     that a query which joins it with ``documents`` shuffles the texts once.
     """
     seeds = _seeds(documents.select("doc", "text"), size)
-    sides = _repeating(seeds, "seed").select(
+    sides = stored(_repeating(seeds, "seed"), "passage-seeds").select(
         "seed",
         "doc",
         F.inline(
