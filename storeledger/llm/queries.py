@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.html_text import extract_main_text
 from storeledger.llm.near_duplicates import near_duplicate_components
+from storeledger.llm.quality import fit_quality_model, quality_scorer
 from storeledger.llm.repeated_passages import without_repeated_passages
 from storeledger.llm.sentencepiece_codec import decoder, encoder, read_vocabulary
 from storeledger.llm.storage import new_path
@@ -109,3 +110,17 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document under a unigram model: ``doc_id, n_tokens``."""
     count = token_counter(spark, piece_scores(vocabulary_file()))
     return read_table(spark, folder, "documents").select("doc_id", count("text").alias("n_tokens"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels.
+
+    ``doc_id, held_out, score, predicted``. Documents whose crc32 of the id as
+    text leaves 1 when divided by 3 are held out from learning.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = documents.join(read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality"), "doc_id")
+    score = quality_scorer(documents, fit_quality_model(labelled))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
