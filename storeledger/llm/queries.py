@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.llm.binary_search import binary_codes, nearest_codes
 from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.html_text import extract_main_text
 from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.quality import fit_quality_model, quality_scorer
 from storeledger.llm.repeated_passages import without_repeated_passages
 from storeledger.llm.sentencepiece_codec import decoder, encoder, read_vocabulary
-from storeledger.llm.storage import new_path
+from storeledger.llm.storage import new_path, stored
 from storeledger.llm.token_counts import piece_scores, token_counter
 from storeledger.llm.warc import read_archives, write_archives
 from storeledger.sources.tables import read_table
@@ -124,3 +125,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = quality_scorer(documents, fit_quality_model(labelled))
     scored = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest embeddings of every fiftieth one, by the Hamming distance of their codes.
+
+    ``query, id, distance, rank``.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    dimensions = embeddings.agg(F.max(F.size("embedding"))).first()[0] or 0
+    codes = stored(embeddings.select(F.col("vec_id").alias("id"), binary_codes(dimensions)("embedding").alias("code")), "embedding-codes")
+    return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
