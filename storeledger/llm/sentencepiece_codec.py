@@ -5,14 +5,16 @@ vocabulary. With dropout, each candidate taken from the agenda is skipped when
 a hash keyed by seed, text and word says so. Segmentations so vary from seed to
 seed and from place to place, but are the same whenever a task is repeated, and
 always decode to the text.
+
+Words of equal length are segmented together: their agendas are the rows of a
+matrix of merge ranks, and one NumPy step takes the next candidate of each.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,25 +24,43 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeledger.llm.words import mix
+from storeledger.llm.words import mix, text_slices
 
 SPACE = "▁"
-# Stretches of text that no piece of the vocabulary crosses.
-WORD = re.compile(r" *[^ \n]+| +|\n")
-# Candidates of a word whose draws are prepared for a whole batch at once.
-PREPARED = 16
-# Segmentations that one task remembers; beyond them it starts anew.
-MOST_WORDS = 300_000
+GAP = -1
+NEVER = np.iinfo(np.int32).max
+# Text segmented at once, and the word length beyond which an agenda is a heap.
+SLICE = 8 << 20
+LONG_WORD = 200
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with ids and merge ranks, and what each id stands for in a text."""
+    """A merge vocabulary: what each id stands for, and which neighbours merge to what.
+
+    ``pairs`` holds ``left * size + right`` in ascending order and ``ranks`` the
+    rank of the merged piece; ``by_rank`` leads from ranks to ids. ``characters``
+    has the id of each Unicode character, or a value below ``GAP`` for one that
+    is spelled in bytes.
+    """
 
-    ids: dict[str, int]
-    ranks: dict[str, float]
-    byte_ids: list[int]
     contents: list[bytes]
+    byte_ids: np.ndarray
+    characters: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+    by_rank: np.ndarray
+
+    @cached_property
+    def known(self) -> dict[int, int]:
+        """``pairs`` and ``ranks`` as a dictionary."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
+    def merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the pieces that neighbours merge to, ``NEVER`` where they do not."""
+        wanted = left.astype(np.int64) * len(self.contents) + right
+        place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where((self.pairs[place] == wanted) & (left >= 0) & (right >= 0), self.ranks[place], NEVER)
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -48,7 +68,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
-    ids, ranks, contents = {}, {}, []
+    ids, contents = {}, []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -56,103 +76,176 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
             contents.append(b"")
         else:
-            ids[piece], ranks[piece] = i, -model.get_score(i)
+            ids[piece] = i
             contents.append(piece.replace(SPACE, " ").encode())
             if SPACE in piece.lstrip(SPACE) or "\n" in piece:
                 raise ValueError(f"piece {piece!r} crosses a word boundary")
-    return Vocabulary(ids, ranks, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], contents)
-
-
-def _drawn(key: int, number: int, threshold: int) -> bool:
-    """The keyed draw for a candidate beyond the prepared ones."""
-    block = mix(np.array([(key + (number // 8 + 1) * 0x9E3779B97F4A7C15) % 2**64], np.uint64))
-    return block.view(np.uint8)[number % 8] < threshold
-
-
-def segment(vocabulary: Vocabulary, word: str, skipped: Callable[[int], bool]) -> tuple[tuple[int, ...], int]:
-    """Piece ids of one word, and how many candidates were taken from the agenda.
-
-    ``skipped(k)`` tells whether the k-th candidate is left out. A space mark
-    that stands in the text itself is spelled in bytes, to keep it apart from
-    the mark for a space.
+    by_rank = np.array(sorted(ids.values(), key=lambda i: -model.get_score(i)), np.int32)
+    rank = {int(i): r for r, i in enumerate(by_rank)}
+    splits = ((ids[p[:k]] * len(contents) + ids[p[k:]], rank[i]) for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids)
+    table = np.array(sorted(splits), np.int64).reshape(-1, 2)
+    characters = -2 - np.arange(0x110000, dtype=np.int32)
+    for piece, i in ids.items():
+        if len(piece) == 1:
+            characters[ord(" " if piece == SPACE else piece)] = i
+    byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+    return Vocabulary(contents, byte_ids, characters, table[:, 0], table[:, 1].astype(np.int32), by_rank)
+
+
+def _skipped(keys: np.ndarray, number: int, threshold: int) -> np.ndarray:
+    """The keyed draws for the candidate with this number in each agenda."""
+    block = mix(keys + np.uint64((number // 8 + 1) * 0x9E3779B97F4A7C15 % 2**64))
+    return (block >> np.uint64(number % 8 * 8)) & np.uint64(255) < threshold
+
+
+def _segment_rows(
+    vocabulary: Vocabulary, symbols: np.ndarray, keys: np.ndarray, drawn: np.ndarray, threshold: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the symbols of words of equal length, one word a row; the first ``drawn`` candidates may be skipped.
+
+    Returns the rows, with ``GAP`` in the places freed at their ends, and the
+    number of candidates taken from each agenda.
+    """
+    result, taken = symbols.copy(), np.zeros(len(symbols), np.int64)
+    rows, width = np.arange(len(symbols)), symbols.shape[1]
+    agenda = np.full(symbols.shape, NEVER, np.int32)
+    agenda[:, :-1] = vocabulary.merges(symbols[:, :-1], symbols[:, 1:])
+    columns, number = np.arange(width), 0
+    while len(rows):
+        best = agenda.argmin(axis=1)
+        rank = agenda[np.arange(len(rows)), best]
+        open_rows = rank < NEVER
+        if not open_rows.all():
+            result[rows[~open_rows]] = symbols[~open_rows]
+            taken[rows[~open_rows]] = number
+            rows, symbols, agenda, keys, drawn, best, rank = (x[open_rows] for x in (rows, symbols, agenda, keys, drawn, best, rank))
+        skip = _skipped(keys, number, threshold) & (number < drawn)
+        agenda[skip, best[skip]] = NEVER
+        at = np.flatnonzero(~skip)
+        place = best[at]
+        moved = np.minimum(columns + (columns > place[:, None]), width - 1)
+        merged = np.take_along_axis(symbols[at], moved, axis=1)
+        merged[:, -1] = GAP
+        later = np.take_along_axis(agenda[at], moved, axis=1)
+        later[:, -1] = NEVER
+        own = np.arange(len(at))
+        merged[own, place] = vocabulary.by_rank[rank[at]]
+        follows = np.minimum(place + 1, width - 1)
+        later[own, place] = np.where(follows > place, vocabulary.merges(merged[own, place], merged[own, follows]), NEVER)
+        before = place > 0
+        left = place[before] - 1
+        later[own[before], left] = vocabulary.merges(merged[own[before], left], merged[own[before], left + 1])
+        symbols[at], agenda[at] = merged, later
+        number += 1
+    return result, taken
+
+
+def _segment_words(vocabulary: Vocabulary, symbols: np.ndarray, keys: np.ndarray, threshold: int) -> np.ndarray:
+    """Segment words of equal length; equal words with equal draws share the work.
+
+    As many candidates are drawn for as the word takes without dropout.
     """
-    ranks = vocabulary.ranks
-    symbols = [SPACE if c == " " else c if c != SPACE else None for c in word]
-    after = [*range(1, len(symbols)), -1]
-    before = [*range(-1, len(symbols) - 1)]
-    agenda: list[tuple[float, int, int, str]] = []
-
-    def candidate(left: int, right: int) -> tuple[float, int, int, str] | None:
-        if left < 0 or right < 0 or not symbols[left] or not symbols[right]:
-            return None
-        merged = symbols[left] + symbols[right]
-        return (ranks[merged], left, right, merged) if merged in ranks else None
-
-    agenda = [c for k in range(len(symbols) - 1) if (c := candidate(k, k + 1))]
+    content = np.zeros(len(symbols), np.uint64)
+    for column in symbols.T:
+        content = mix(content + column.astype(np.uint64))
+    _, one, word = np.unique(content, return_index=True, return_inverse=True)
+    plain, taken = _segment_rows(vocabulary, symbols[one], keys[one], np.zeros(len(one), np.int64), 0)
+    result, taken = plain[word], taken[word]
+    drawn = content.copy()
+    for number in range(int(taken.max(initial=0)) if threshold else 0):
+        skipped = np.flatnonzero(_skipped(keys, number, threshold) & (number < taken))
+        drawn[skipped] = mix(drawn[skipped] + np.uint64(number + 1))
+    varied = np.flatnonzero(drawn != content)
+    _, one, word = np.unique(drawn[varied], return_index=True, return_inverse=True)
+    one = varied[one]
+    result[varied] = _segment_rows(vocabulary, symbols[one], keys[one], taken[one], threshold)[0][word]
+    return result
+
+
+def _segment_word(vocabulary: Vocabulary, symbols: np.ndarray, key: int, threshold: int, drawn: int = 0) -> tuple[list[int], int]:
+    """The same for one long word, with the agenda in a heap."""
+    parts: list[int | None] = symbols.tolist()
+    after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
+    known = vocabulary.known
+    own_key = np.array([key], np.uint64)
+
+    def candidates(*pairs: tuple[int, int]) -> Iterator[tuple[int, int, int, int, int]]:
+        for left, right in pairs:
+            if left >= 0 and right >= 0 and parts[left] >= 0 and parts[right] >= 0:
+                rank = known.get(parts[left] * len(vocabulary.contents) + parts[right])
+                if rank is not None:
+                    yield rank, left, right, parts[left], parts[right]
+
+    agenda = list(candidates(*zip(range(len(parts) - 1), range(1, len(parts)))))
     heapify(agenda)
-    taken = 0
+    number = 0
     while agenda:
-        _, left, right, merged = heappop(agenda)
-        if after[left] != right or not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != merged:
+        rank, left, right, first, second = heappop(agenda)
+        if after[left] != right or parts[left] != first or parts[right] != second:
             continue
-        taken += 1
-        if skipped(taken - 1):
+        number += 1
+        if number <= drawn and _skipped(own_key, number - 1, threshold)[0]:
             continue
-        symbols[left], symbols[right] = merged, ""
+        parts[left], parts[right] = int(vocabulary.by_rank[rank]), None
         after[left] = after[right]
         if after[right] >= 0:
             before[after[right]] = left
-        for pair in (candidate(before[left], left), candidate(left, after[left])):
-            if pair:
-                heappush(agenda, pair)
-    ids: list[int] = []
-    for symbol, character in zip(symbols, word):
-        if symbol != "":
-            known = vocabulary.ids.get(symbol) if symbol else None
-            ids += [vocabulary.byte_ids[b] for b in character.encode()] if known is None else [known]
-    return tuple(ids), taken
-
-
-class Segmenter:
-    """Segments words and remembers the results by word and relevant draws."""
-
-    def __init__(self, vocabulary: Vocabulary, threshold: int) -> None:
-        self.vocabulary, self.threshold = vocabulary, threshold
-        self.plain: dict[str, tuple[tuple[int, ...], int]] = {}
-        self.varied: dict[tuple[str, int], tuple[tuple[int, ...], int]] = {}
-
-    def __call__(self, word: str, draws: int, key: int) -> tuple[int, ...]:
-        """Ids of ``word``; bit k of ``draws`` skips candidate k, later ones are drawn by ``key``."""
-        found = self.plain.get(word)
-        if found is None:
-            found = segment(self.vocabulary, word, lambda k: False)
-            if found[1] <= PREPARED:
-                if len(self.plain) + len(self.varied) >= MOST_WORDS:
-                    self.plain.clear()
-                    self.varied.clear()
-                self.plain[word] = found
-        ids, taken = found
-        if not self.threshold:
-            return ids
-        # A segmentation holds for all draws that agree on the candidates it took.
-        reached = 0
-        while taken <= PREPARED:
-            relevant = draws & ((1 << taken) - 1)
-            if relevant == reached:
-                return ids
-            reached = relevant
-            found = self.varied.get((word, reached))
-            if found is None:
-                found = self.varied[word, reached] = segment(self.vocabulary, word, lambda k: k < PREPARED and reached >> k & 1 == 1)
-            ids, taken = found
-        return segment(self.vocabulary, word, lambda k: draws >> k & 1 == 1 if k < PREPARED else _drawn(key, k, self.threshold))[0]
-
-
-def _draws(keys: np.ndarray, threshold: int) -> np.ndarray:
-    """For each key the prepared draws as bits."""
-    blocks = [mix(keys + np.uint64((k + 1) * 0x9E3779B97F4A7C15 % 2**64)) for k in range(PREPARED // 8)]
-    skipped = np.stack(blocks, axis=1).view(np.uint8).reshape(len(keys), PREPARED) < threshold
-    return np.packbits(skipped, axis=1, bitorder="little").view(np.uint16).ravel()
+        for found in candidates((before[left], left), (left, after[left])):
+            heappush(agenda, found)
+    if threshold and not drawn:
+        return _segment_word(vocabulary, symbols, key, threshold, number) if number else (symbols.tolist(), 0)
+    return [p for p in parts if p is not None], number
+
+
+def _spelled(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace characters outside the vocabulary by their byte pieces; also how many ids each token gives."""
+    counts = np.ones(len(tokens), np.int64)
+    unknown = np.flatnonzero(tokens < GAP)
+    distinct, codes = np.unique(tokens[unknown], return_inverse=True)
+    spelled = [chr(-2 - t).encode() for t in distinct.tolist()]
+    counts[unknown] = np.array([len(s) for s in spelled], np.int64)[codes] if len(distinct) else 0
+    ids = np.repeat(tokens, counts)
+    starts = np.cumsum(counts) - counts
+    for k in range(4):
+        has = counts[unknown] > k
+        byte = np.array([s[k] if k < len(s) else 0 for s in spelled], np.int64)
+        ids[starts[unknown[has]] + k] = vocabulary.byte_ids[byte[codes[has]]] if len(distinct) else 0
+    return ids, counts
+
+
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, threshold: int) -> pa.ListArray:
+    """Piece ids of each text; ``threshold`` / 256 is the share of candidates to skip."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
+    characters = np.frombuffer("".join(spaced.to_pylist()).encode("utf-32-le"), np.uint32)
+    ends = np.cumsum(pc.utf8_length(spaced).to_numpy(), dtype=np.int64)
+    # A word starts with a text, at the first of its spaces, and at and after a line feed.
+    first = np.zeros(len(characters) + 1, bool)
+    space, feed = characters == 32, characters == 10
+    first[:-1] = feed
+    first[1:-1] |= space[1:] & ~space[:-1] | feed[:-1]
+    first[np.concatenate([[0], ends])] = True
+    starts = np.flatnonzero(first)
+    lengths, starts = np.diff(starts), starts[:-1]
+    text = np.searchsorted(ends, starts, side="right")
+    order = starts - np.concatenate([[0], ends])[text]
+    own_keys = mix(keys[text] + order.astype(np.uint64))
+    symbols = vocabulary.characters[characters]
+    by_length = np.argsort(lengths, kind="stable")
+    bounds = np.flatnonzero(np.diff(lengths[by_length], prepend=-1, append=-1))
+    for a, b in zip(bounds, bounds[1:]):
+        words, length = by_length[a:b], int(lengths[by_length[a]])
+        places = starts[words][:, None] + np.arange(length)
+        if 1 < length <= LONG_WORD:
+            symbols[places] = _segment_words(vocabulary, symbols[places], own_keys[words], threshold)
+        elif length > LONG_WORD:
+            for own, word in zip(places, words):
+                parts, _ = _segment_word(vocabulary, symbols[own], int(own_keys[word]), threshold)
+                symbols[own] = parts + [GAP] * (length - len(parts))
+    used = symbols != GAP
+    ids, counts = _spelled(vocabulary, symbols[used])
+    before = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(used)])[np.concatenate([[0], ends])]]
+    return pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), pa.array(ids))
 
 
 def encoder(spark: SparkSession, vocabulary: Vocabulary, dropout: float = 0.0, seed: int = 0) -> Callable[[Column | str], Column]:
@@ -160,23 +253,18 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary, dropout: float = 0.0, s
 
     ``dropout`` is the share of merges to skip, in steps of 1/256; without it
     the ids are SentencePiece's own. Equal texts get equal ids for one ``seed``.
-    A null or empty text has no ids. Texts of any length are encoded whole.
+    A null or empty text has no ids. Texts of any length are encoded whole. A
+    space mark that stands in the text itself is spelled in bytes.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
     threshold = round(256 * dropout)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        pieces = Segmenter(shared.value, threshold)
         for texts, keys in batches:
-            ids, ends = array("i"), [0]
-            for text, key in zip(texts, keys.to_numpy().view(np.uint64)):
-                words = WORD.findall(f" {t}") if (t := text.as_py()) else []
-                own = mix(key + np.arange(len(words), dtype=np.uint64))
-                for word, draws, own_key in zip(words, _draws(own, threshold).tolist() if len(words) else [], own.tolist()):
-                    ids.extend(pieces(word, draws, own_key))
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            slices = text_slices([pa.record_batch([texts, keys], names=["text", "key"])], "text", SLICE)
+            parts = [encode_texts(shared.value, s.column("text"), s.column("key").to_numpy().view(np.uint64), threshold) for s in slices]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def column(texts: Column | str) -> Column:
         text = F.col(texts) if isinstance(texts, str) else texts

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once inside a task. A single longer text is one slice.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 
 _LEFT = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
