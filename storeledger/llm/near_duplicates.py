@@ -10,7 +10,8 @@ Documents that share an equal part are compared with one of them each, not with
 each other, and joined into components. Only documents that share a part but
 are still in different components are then compared pair by pair.
 
-Verification: overlaps are counted for each fragment separately and summed for
+Verification: pairs that must differ too much by a count of bits are dropped.
+For the others, overlaps are counted for each fragment separately and summed for
 each pair.
 """
 
@@ -33,6 +34,9 @@ from storeledger.operators.sizing import broadcast_if_small
 WORDS = byte_table(bytes(b for b in range(128) if b != 32 and not 9 <= b <= 13), lower=True)
 # Fragments in which the overlap of a pair is counted.
 FRAGMENTS = 8
+# Bits of the rows that rule out unlike pairs, and documents whose rows are made at once.
+PARITY_BITS = 1024
+BLOCK = 4_000
 # Rounds in which the documents of a shared part are compared with one of them.
 LEADER_ROUNDS = 2
 
@@ -100,29 +104,41 @@ def _parts(offsets: np.ndarray, grams: np.ndarray, percent: int) -> tuple[np.nda
     return (np.concatenate(texts), np.concatenate(parts)) if texts else (owner, grams)
 
 
-def _sets(documents: DataFrame, size: int) -> DataFrame:
-    """``id, n_shingles, content``: set size and a hash of the whole set."""
-    schema = T.StructType([documents.schema["id"], *T.StructType.fromDDL("n_shingles bigint, content bigint")])
+def _parities(offsets: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """One row of bits a set: whether an odd number of its shingles falls on each bit.
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            offsets, grams = shingle_sets(batch.column("text"), size)
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
-            content = mix(total[offsets[1:]] - total[offsets[:-1]])
-            yield pa.record_batch([batch.column("id"), pa.array(np.diff(offsets)), pa.array(content.view(np.int64))], names=schema.names)
-
-    return documents.mapInArrow(summarize, schema)
+    Two sets differ in at least as many shingles as their rows differ in bits.
+    """
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    counts = np.bincount(row * PARITY_BITS + (grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=(len(offsets) - 1) * PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
 
 
-def _part_rows(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    schema = T.StructType([documents.schema["id"], T.StructField("part", T.LongType())])
+def _sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id, n_shingles, content, parity, parts``: set size, hash of the whole set, bits and parts."""
+    schema = T.StructType([documents.schema["id"], *T.StructType.fromDDL("n_shingles bigint, content bigint, parity array<bigint>, parts array<bigint>")])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            text, part = _parts(*shingle_sets(batch.column("text"), size), percent)
-            yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(part.view(np.int64))], names=schema.names)
+            for start in range(0, batch.num_rows, BLOCK):
+                block = batch.slice(start, BLOCK)
+                offsets, grams = shingle_sets(block.column("text"), size)
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
+                content = mix(total[offsets[1:]] - total[offsets[:-1]])
+                text, parts = _parts(offsets, grams, percent)
+                order = np.argsort(text, kind="stable")
+                ends = np.searchsorted(text[order], np.arange(block.num_rows + 1)).astype(np.int32)
+                bits = np.arange(block.num_rows + 1, dtype=np.int32) * (PARITY_BITS // 64)
+                columns = [
+                    block.column("id"),
+                    pa.array(np.diff(offsets)),
+                    pa.array(content.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(bits), pa.array(_parities(offsets, grams))),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(parts[order].view(np.int64))),
+                ]
+                yield pa.record_batch(columns, names=schema.names)
 
-    return documents.mapInArrow(cut, schema)
+    return documents.mapInArrow(summarize, schema)
 
 
 def _segments(documents: DataFrame, size: int) -> DataFrame:
@@ -145,17 +161,22 @@ def _segments(documents: DataFrame, size: int) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``) whose sets reach the similarity, by overlaps per fragment."""
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("content").alias(f"content_{end}")), end)
-    pairs = stored(pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"), "pairs")
-    unequal = pairs.where("content_a <> content_b")
+        pairs = pairs.join(sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "content", "parity"))), end)
+    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
+    bits = F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    unlike = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    # At most this many shingles of both sets together may lie outside the intersection.
+    pairs = pairs.where((100 + percent) * unlike <= (100 - percent) * sizes)
+    pairs = stored(pairs.select("a", "b", sizes.alias("sizes"), (F.col("content_a") == F.col("content_b")).alias("equal")), "pairs")
+    unequal = pairs.where("not equal")
     ids = stored(unequal.select(F.col("a").alias("id")).union(unequal.select("b")).distinct(), "pair-members")
     segments = stored(_segments(documents.join(broadcast_if_small(ids), "id", "left_semi"), size), "segments")
     left, right = (segments.select(F.col("id").alias(end), "fragment", F.col("grams").alias(f"grams_{end}")) for end in ("a", "b"))
     partial = unequal.join(left, "a").join(right, ["b", "fragment"])
-    partial = partial.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
-    summed = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-    linked = summed.where(f"100 * shared >= {percent} * (n_a + n_b - shared)")
-    return linked.select("a", "b").union(pairs.where("content_a = content_b").select("a", "b"))
+    partial = partial.select("a", "b", "sizes", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
+    summed = partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
+    linked = summed.where(f"100 * shared >= {percent} * (sizes - shared)")
+    return linked.select("a", "b").union(pairs.where("equal").select("a", "b"))
 
 
 def near_duplicate_components(
@@ -175,13 +196,13 @@ def near_duplicate_components(
     an id is linked with nothing and has no component.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = stored(_sets(docs, size), "shingle-sets")
+    sets = stored(_sets(docs, size, percent), "shingle-sets")
     known = docs.where("id is not null")
-    rows = _part_rows(known, size, percent)
+    rows = sets.where("id is not null").select("id", F.explode("parts").alias("part"))
     buckets = rows.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = stored(rows.join(buckets.select("part"), "part", "left_semi"), "shared-parts")
 
-    sizes = sets.where("id is not null").dropDuplicates(["id"])
+    members = sets.where("id is not null").drop("parts").dropDuplicates(["id"])
     links = None
     found = shared.select("part", "id", F.col("id").alias("component"))
     for turn in range(LEADER_ROUNDS + 1):
@@ -198,7 +219,7 @@ def near_duplicate_components(
             right = left.select("part", F.col("id").alias("b"), F.col("component").alias("other"))
             pairs = left.join(right, "part").where("component < other").select(F.col("id").alias("a"), "b")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = stored(_similar(pairs, sizes, known, size, percent), "links")
+        new = stored(_similar(pairs, members, known, size, percent), "links")
         links = new if links is None else links.union(new)
         joined = stored(components(links), "linked")
         label = joined.select(F.col("node").alias("id"), "component")

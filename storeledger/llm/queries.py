@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.binary_search import binary_codes, nearest_codes
 from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.html_text import extract_main_text
+from storeledger.llm.line_dedup import without_similar_lines
 from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.quality import fit_quality_model, quality_scorer
 from storeledger.llm.repeated_passages import without_repeated_passages
@@ -136,3 +137,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     dimensions = embeddings.agg(F.max(F.size("embedding"))).first()[0] or 0
     codes = stored(embeddings.select(F.col("vec_id").alias("id"), binary_codes(dimensions)("embedding").alias("code")), "embedding-codes")
     return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
+
+
+def fuzzy_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with one line left of all similar ones: ``doc_id, n_lines, n_removed, text``."""
+    return without_similar_lines(read_table(spark, folder, "documents"))
