@@ -5,7 +5,7 @@ own. Codes within distance d of a query differ in at most d // 4 bits of some
 segment, so looking up all segment values within a small radius finds them.
 Radii grow by one bit in one segment at a time: after step s every code within
 distance s has been seen, and a query ends as soon as its k-th verified
-distance is no larger.
+distance is no larger. Until then that distance bounds what look-ups return.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def _segment(code: Column, segment: int) -> Column:
 
 
 def _lookups(queries: DataFrame, steps: range) -> DataFrame:
-    """``query, code, segment, value``: the segment values that the ``steps`` add for each query."""
-    schema = T.StructType([queries.schema["query"], *T.StructType.fromDDL("code bigint, segment int, value int")])
+    """``query, code, bound, segment, value``: the segment values that the ``steps`` add for each query."""
+    schema = T.StructType([queries.schema["query"], *T.StructType.fromDDL("code bigint, bound int, segment int, value int")])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.arange(1 << WIDTH)
@@ -65,10 +65,10 @@ def _lookups(queries: DataFrame, steps: range) -> DataFrame:
                 for k in range(batch.num_rows):
                     own = np.full(len(masks), k)
                     near = (codes[k] >> (WIDTH * segment) & ((1 << WIDTH) - 1)) ^ masks
-                    columns = [batch.column(c).take(pa.array(own)) for c in ("query", "code")]
+                    columns = [batch.column(c).take(pa.array(own)) for c in ("query", "code", "bound")]
                     yield pa.record_batch([*columns, pa.array(np.full(len(masks), segment, np.int32)), pa.array(near.astype(np.int32))], names=schema.names)
 
-    return queries.select("query", "code").mapInArrow(look, schema)
+    return queries.select("query", "code", "bound").mapInArrow(look, schema)
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "id", code_col: str = "code") -> DataFrame:
@@ -91,22 +91,26 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     )
     wanted = min(k, index.agg(F.sum(F.size("ids"))).first()[0] or 0)
     active = stored(queries.select(F.col(id_col).alias("query"), F.col(code_col).alias("code")).dropna().distinct(), "queries")
+    active = active.withColumn("bound", F.lit(BITS))
     best = active.select("query", F.col("query").alias("id"), F.lit(0).alias("distance")).where("false")
     done = []
     step = 0
     while not active.isEmpty():
         steps = range(step, max(step + 1, FIRST_STEPS))
         step = steps.stop
-        seen = _lookups(active, steps).join(segments, ["segment", "value"]).select("query", "code", "found", "ids").distinct()
         distance = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
-        new = seen.select("query", F.explode("ids").alias("id"), distance.alias("distance")).where("id <> query")
+        met = _lookups(active, steps).join(segments, ["segment", "value"]).where(distance <= F.col("bound"))
+        seen = met.select("query", distance.alias("distance"), "found", "ids").distinct()
+        new = seen.select("query", F.explode("ids").alias("id"), "distance").where("id <> query")
         nearest = Window.partitionBy("query").orderBy("distance", "id")
         merged = best.union(new).distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= wanted)
         best = stored(merged.drop("rank"), "nearest")
         reached = best.groupBy("query").agg(F.max("distance").alias("last"), F.count(F.lit(1)).alias("n"))
-        ended = reached.where((F.col("n") == wanted) & (F.col("last") < step)) if step < BITS else active.select("query")
+        full = reached.where(F.col("n") == wanted).select("query", "last")
+        ended = full.where(F.col("last") < step) if step < BITS else active.select("query")
         done.append(best.join(ended, "query", "left_semi"))
-        active = stored(active.join(ended, "query", "left_anti"), "queries")
+        bound = F.coalesce("last", "bound").alias("bound")
+        active = stored(active.join(ended, "query", "left_anti").join(full, "query", "left").select("query", "code", bound), "queries")
         best = best.join(active, "query", "left_semi")
     found = reduce(DataFrame.union, done) if done else best
     return found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("distance", "id")))
