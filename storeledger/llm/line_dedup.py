@@ -63,7 +63,9 @@ def _similar_lines(lines: DataFrame, distinct: DataFrame, percent: int) -> DataF
     return compared.where(f"100 * shared >= {percent} * (both - shared)").select("a", "b")
 
 
-def without_similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+def without_similar_lines(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Texts with one line left of every group of similar lines.
 
     Lines are separated by line feeds and compared lower-cased and trimmed. Two
@@ -72,15 +74,16 @@ def without_similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     each component of similar lines the first one stays: that with the least id,
     and within a document the first from the top. Blank lines stay.
 
-    Returns one row per document row: ``id_col``, ``n_lines``, ``n_removed`` and
-    ``text``. A null text has no lines and stays null; an empty one has one,
+    Returns one row per document row: ``id_col``, ``n_lines``, ``n_removed``,
+    ``text`` and the ``carried`` columns as they were. A null text has no lines and stays null; an empty one has one,
     blank. Documents should have distinct ids: rows that share an id lose the
     same places, and rows without an id keep all their lines.
 
     The signatures find nearly all pairs at the threshold and practically all
     pairs well above it.
     """
-    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rest = F.struct(*carried) if carried else F.lit(None)
+    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), rest.alias("rest"))
     lines = _lines(docs.where("id is not null and text is not null"))
     found = lines.groupBy("key").agg(
         F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first(_bands(F.col("line"))).alias("bands")
@@ -101,4 +104,5 @@ def without_similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col
         F.coalesce(F.size(parts), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"),
+        *(F.col("rest")[c].alias(c) for c in carried),
     )
