@@ -21,7 +21,7 @@ SPACE = "▁"
 # A word with the space before it, or a single other space.
 PRETOKEN = re.compile(r" ?\S+|\s")
 # Trie nodes that one task keeps; beyond them it starts a new trie.
-MOST_NODES = 400_000
+MOST_NODES = 800_000
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -40,6 +40,12 @@ def piece_scores(model_file: str) -> dict[str, float]:
     return {p: -log(2 - s) - total for p, s in scores.items()} if ranked else scores
 
 
+def _endings(scores: dict[str, float]) -> dict[str, float | None]:
+    """Scores of pieces, and None for other texts that a piece ends with."""
+    endings: dict[str, float | None] = {piece[k:]: None for piece in scores for k in range(1, len(piece))}
+    return endings | scores
+
+
 class TokenTrie(dict):
     """Token counts by pre-token; a missing one is inserted into the trie.
 
@@ -51,40 +57,50 @@ class TokenTrie(dict):
 
     def __init__(self, scores: dict[str, float], most_nodes: int = MOST_NODES) -> None:
         super().__init__()
-        self.scores = scores
+        self.endings = _endings(scores)
         self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 1.0
         self.most_nodes = most_nodes
         self.nodes = 0
-        self.root: list = [0.0, 0, {}]
+        self.root: list = [0.0, 0, None]
 
     def __missing__(self, pretoken: str) -> int:
         if self.nodes > self.most_nodes:
             self.clear()
-            self.root, self.nodes = [0.0, 0, {}], 0
+            self.root, self.nodes = [0.0, 0, None], 0
         text = pretoken.replace(" ", SPACE)
-        way = [self.root]
+        node, way = self.root, [self.root]
         for end, character in enumerate(text, 1):
-            node = way[-1][2].get(character)
+            children = node[2]
+            if children is None:
+                children = node[2] = {}
+            node = children.get(character)
             if node is None:
-                node = way[-1][2][character] = self._node(text, end, way)
+                node = children[character] = self._node(text, end, way)
                 self.nodes += 1
             way.append(node)
         if len(text) <= self.longest * 4:
-            self[pretoken] = way[-1][1]
-        return way[-1][1]
+            self[pretoken] = node[1]
+        return node[1]
 
     def _node(self, text: str, end: int, way: list[list]) -> list:
-        size = len(text[end - 1].encode())
-        score, tokens = way[-1][0] + size * self.byte_score, way[-1][1] + size
-        for start in range(max(0, end - self.longest), end):
-            piece = self.scores.get(text[start:end])
+        best, tokens = None, 0
+        endings = self.endings
+        for start in range(end - 1, -1, -1):
+            piece = endings.get(text[start:end], False)
+            if piece is False:
+                break
             if piece is not None:
                 before = way[start]
                 reached = before[0] + piece
-                if reached > score or reached == score and before[1] < tokens:
-                    score, tokens = reached, before[1] + 1
-        return [score, tokens, {}]
+                if best is None or reached > best or reached == best and before[1] < tokens:
+                    best, tokens = reached, before[1] + 1
+        if text[end - 1] not in endings or endings[text[end - 1]] is None:
+            size = len(text[end - 1].encode())
+            spelled = way[-1][0] + size * self.byte_score
+            if best is None or spelled > best:
+                best, tokens = spelled, way[-1][1] + size
+        return [best, tokens, None]
 
 
 def token_counter(spark: SparkSession, scores: dict[str, float]) -> Callable[[Column | str], Column]:
