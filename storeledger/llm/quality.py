@@ -98,15 +98,25 @@ def _main_directions(rows: np.ndarray, count: int) -> np.ndarray:
     return basis @ turned[:count].T
 
 
-def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most_examples: int = MOST_EXAMPLES) -> QualityModel:
-    """Learn from rows with a text and a label of 0 or 1.
-
-    At most ``most_examples`` rows are used, chosen by a hash of the text; rows
-    without a label are left out and a null text counts as empty. Equal texts
-    with different labels all vote. Without any labelled row every score is 0.5.
+def fit_quality_model(
+    documents: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    most_examples: int = MOST_EXAMPLES,
+) -> QualityModel:
+    """Learn from the documents whose ``id_col`` has a label of 0 or 1.
+
+    At most ``most_examples`` labels are used, chosen by a hash of the id, so
+    the texts they belong to are found without a shuffle. Null labels and ids
+    are left out, a null text counts as empty, and a document with several
+    labels votes with each. Without any labelled text every score is 0.5.
     """
-    examples = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label"))
-    examples = examples.where("label is not null").orderBy(F.xxhash64("text"), "text", "label").limit(most_examples)
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
+    sample = known.withColumn("place", F.xxhash64("id")).orderBy("place", "id", "label").limit(most_examples)
+    texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    examples = texts.join(F.broadcast(sample), "id").select("place", "label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -116,9 +126,10 @@ def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: st
                 row, place = np.nonzero(counts)
                 ends = pa.array(np.searchsorted(row, np.arange(len(counts) + 1)).astype(np.int32))
                 lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (place, counts[row, place])]
-                yield pa.record_batch([block.column("label"), *lists], names=["label", "places", "counts"])
+                yield pa.record_batch([block.column("place"), block.column("label"), *lists], names=["place", "label", "places", "counts"])
 
-    rows = examples.mapInArrow(count, "label double, places array<int>, counts array<int>").toArrow()
+    rows = examples.mapInArrow(count, "place bigint, label double, places array<int>, counts array<int>").toArrow()
+    rows = rows.sort_by([("place", "ascending"), ("label", "ascending")])
     labels = rows.column("label").to_numpy()
     counts = np.zeros((len(labels), FEATURES), np.float32)
     owner = np.repeat(np.arange(len(labels)), pc.list_value_length(rows.column("places")).to_numpy())

@@ -122,8 +122,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = documents.join(read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality"), "doc_id")
-    score = quality_scorer(documents, fit_quality_model(labelled))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    score = quality_scorer(documents, fit_quality_model(documents, labels))
     scored = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
