@@ -28,6 +28,10 @@ AMOUNT_MODES = ("exact", "float32")
 # Plain decimal or exponent notation, ASCII digits only.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Amounts that are zero at any scale in use: no digit but 0 in the mantissa, or
+# an exponent so small that a line's worth of digits cannot make up for it.
+ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$|[eE]-0*[1-9][0-9]{7,}$"
+
 # Type of a float32-routed amount: 18 places keep every digit of a widened
 # float below 2**-60; 38 digits hold magnitudes below 1e20.
 FLOAT32_AMOUNT_TYPE = "decimal(38,18)"
@@ -42,9 +46,12 @@ def exact_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Exact decimal reading of cleaned amount text, NULL when invalid.
 
     The cast rounds half-up; ``try_cast`` turns overflow (magnitude reaching
-    ``10**(precision - scale)``) into NULL.
+    ``10**(precision - scale)``) into NULL. Zeros are recognised by their text,
+    since the cast gives up on exponents it cannot represent.
     """
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(f"decimal({precision},{scale})"))
+    kind = f"decimal({precision},{scale})"
+    value = F.coalesce(text.try_cast(kind), F.when(text.rlike(ZERO_TEXT), F.lit(0).cast(kind)))
+    return F.when(text.rlike(DECIMAL_TEXT), value)
 
 
 def float32_amount(text: Column) -> Column:

@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from storeledger.session import checkpoint_dir, shuffle_partitions
@@ -39,6 +39,12 @@ def _sort_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+def check_complete(written: int, found: int, path: str) -> None:
+    """Raise if a table in the checkpoint folder gives back fewer or more rows than were written."""
+    if written != found:
+        raise RuntimeError(f"{path} holds {found} of {written} rows; is spark.checkpoint.dir shared by all executors?")
+
+
 def _bucketed(df: DataFrame, order: Sequence[str | Column], buckets: int | None) -> tuple[DataFrame, list[int], list[int]]:
     """Range-bucket, tag and write ``df``; return it with bucket offsets and sizes."""
     spark = df.sparkSession
@@ -56,10 +62,13 @@ def _bucketed(df: DataFrame, order: Sequence[str | Column], buckets: int | None)
     )
     # Each task holds one bucket, so each bucket folder gets one file.
     path = f"{checkpoint_dir(spark).rstrip('/')}/ranked-{uuid.uuid4().hex}"
+    written = Observation()
+    tagged = tagged.observe(written, F.count(F.lit(1)).alias("rows"))
     tagged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
     tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = dict(tagged.groupBy(_BUCKET).count().collect())
     sizes = [int(counts.get(b, 0)) for b in range(n_buckets)]
+    check_complete(written.get["rows"], sum(sizes), path)
     offsets, running = [], 0
     for size in sizes:
         offsets.append(running)

@@ -9,7 +9,7 @@ split a group, and how far the float32 arithmetic drifts from exact sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.amounts import amount_text, exact_amount, float32_amount
@@ -18,7 +18,7 @@ from storeledger.functions.fields import MIN_FIELDS, field, split_tabs
 from storeledger.operators.headers import drop_header_lines, flag_header_lines
 from storeledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from storeledger.operators.validation import file_status, parse_lines, positional_fields, status_label
-from storeledger.plans.sales import KEY, SALES_COLUMNS
+from storeledger.plans.sales import KEY, SALES_COLUMNS, of_passing_files
 from storeledger.plans.sales import passing_body as sp_passing_body
 from storeledger.sources.outputs import write_new
 
@@ -40,12 +40,6 @@ def extract_file_validation(
     )
 
 
-def passing_files(lines: DataFrame, mode: str = "exact") -> DataFrame:
-    """Files with lines and no malformed line, one row each."""
-    status = file_status(flag_header_lines(lines), mode)
-    return status.where(F.col("malformed_lines") == 0).select("extract_file")
-
-
 def malformed_extract_lines(lines: DataFrame, mode: str = "exact") -> DataFrame:
     """Quarantine: every malformed non-header line with its reason."""
     body = parse_lines(drop_header_lines(lines), mode)
@@ -249,31 +243,15 @@ def branch_label_variants(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def float32_amount_drift(exact_totals: DataFrame, float32_totals: DataFrame) -> DataFrame:
-    """Per file and store-branch present in both, float32 total minus exact total."""
-    e = exact_totals.alias("e")
-    f = float32_totals.alias("f")
-    cond = [F.col(f"e.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("extract_file", "store_number", "branch")]
-    joined = e.join(f, cond, "inner")
-    return joined.select(
-        F.col("e.extract_file").alias("extract_file"),
-        F.col("e.store_number").alias("store_number"),
-        F.col("e.branch").alias("branch"),
-        F.col("e.total_amount").alias("exact_total"),
-        F.col("f.total_amount").alias("float32_total"),
-        exact_difference(F.col("f.total_amount"), F.col("e.total_amount")).alias("drift"),
-    )
-
-
 def float32_drift_from_lines(
     lines: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """``float32_amount_drift`` from extract lines in one scan.
+    """Per file and store-branch, the float32 total minus the exact total, in one scan of the lines.
 
     A (file, store, branch) appears in both totals only when its file passes
     in both amount modes, so both readings are taken from the same parsed
-    lines, files failing either mode are dropped by a per-file window over
-    the per-customer sums, and the mapping is joined once.
+    lines, files failing either mode are dropped, and the mapping is joined
+    once.
     """
     body = parse_lines(drop_header_lines(lines), "exact").withColumn(
         "float32_amount", float32_amount(F.col("amount_text"))
@@ -284,10 +262,7 @@ def float32_drift_from_lines(
         F.sum("float32_amount").alias("float32_sum"),
         F.count_if(bad).alias("_bad"),
     )
-    passing = per_customer.withColumn("_file_bad", F.max("_bad").over(Window.partitionBy("extract_file"))).where(
-        F.col("_file_bad") == 0
-    )
-    joined = passing.join(broadcast_if_small(mapping, max_broadcast_bytes), KEY, "inner")
+    joined = of_passing_files(per_customer).join(broadcast_if_small(mapping, max_broadcast_bytes), KEY, "inner")
     totals = joined.groupBy("extract_file", "store_number", "branch").agg(
         F.sum("exact_sum").cast("decimal(28,2)").alias("exact_total"),
         F.sum("float32_sum").cast("decimal(38,18)").alias("float32_total"),
@@ -326,14 +301,18 @@ def late_booking_lines(
     )
 
 
-def approx_median_sale_amount(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+# Size of the quantile summary: a rank error of about 0.4 %.
+MEDIAN_SUMMARY_SIZE = 800
+
+
+def approx_median_sale_amount(sales: DataFrame, summary_size: int = MEDIAN_SUMMARY_SIZE) -> DataFrame:
     """Approximate median amount of all sales, with the exact sale count.
 
-    ``percentile_approx`` merges fixed-size summaries from every task, so no
-    sort or shuffle of the sales happens; its rank error is at most
-    ``n / accuracy``.
+    A quantile sketch over whole cents merges fixed-size summaries from every
+    task, so no sort or shuffle of the sales happens, and its answer is one of
+    the amounts, exact to the cent at any size.
     """
-    return sales.agg(
-        F.percentile_approx("amount", 0.5, accuracy).cast("decimal(18,2)").alias("median_amount"),
-        F.count(F.lit(1)).alias("sales"),
-    )
+    cents = (F.col("amount") * 100).cast("bigint")
+    summary = sales.agg(F.kll_sketch_agg_bigint(cents, F.lit(summary_size)).alias("summary"), F.count(F.lit(1)).alias("sales"))
+    middle = F.when(F.col("sales") > 0, F.kll_sketch_get_quantile_bigint("summary", F.lit(0.5)))
+    return summary.select((middle.cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("median_amount"), "sales")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeledger.operators import headers, ranking
 from storeledger.plans import diagnostics as diag
 from storeledger.plans import report
+from storeledger.plans import snapshots as snap
 from storeledger.plans import sales as sp
 from storeledger.sources import tables
 
@@ -208,3 +209,24 @@ def late_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_period_medians(spark: SparkSession, folder: str) -> DataFrame:
     return sp.latest_period_medians(median_store_branch_sales(spark, folder), tables.extract_files(spark, folder))
+
+
+# -- snapshots ---------------------------------------------------------------
+
+
+def extract_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.extract_arrival_lag(tables.extract_files(spark, folder))
+
+
+def daily_department_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.daily_department_sales(_lines(spark, folder))
+
+
+def snapshot_movements(spark: SparkSession, folder: str) -> DataFrame:
+    files = tables.extract_files(spark, folder)
+    status = diag.extract_file_validation(_lines(spark, folder), files)
+    return snap.snapshot_movements(status, files, _totals(spark, folder))
+
+
+def sales_match_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.sales_match_reconciliation(_lines(spark, folder), _mapping(spark, folder))

@@ -10,8 +10,8 @@ computed per file. Row-level results take two passes over the lines:
 Totals take one parsing pass after the first lines are read:
 
     lines -> drop header copies -> parse -> sums and malformed counts per
-    (file, store, customer) -> drop files with malformed lines (a per-file
-    window over those sums) -> x branch mapping (many-to-many, exact key
+    (file, store, customer) -> drop files with malformed lines (an anti-join
+    with one row per failed file) -> x branch mapping (many-to-many, exact key
     strings) -> totals per (file, store, branch) -> rank within file -> row
     at floor(n / 2)
 
@@ -22,7 +22,7 @@ Totals are exact decimal sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.operators.headers import ImportPlan, drop_header_lines, header_table, plan_import
@@ -138,21 +138,29 @@ def store_branch_totals(
     return totals_from_customer_sums(customer_sums(sales), mapping, mode, max_broadcast_bytes)
 
 
+def of_passing_files(per_group: DataFrame) -> DataFrame:
+    """Rows of files in which no row counts a malformed line in ``_bad``.
+
+    Failed files are found by one more aggregate, whose partial results are a
+    row per file and task, so a file's rows never meet in one task.
+    """
+    failed = per_group.where(F.col("_bad") > 0).groupBy("extract_file").agg(F.max("_bad").alias("_bad")).select("extract_file")
+    return per_group.join(failed, "extract_file", "left_anti").drop("_bad")
+
+
 def passing_customer_sums(body: DataFrame) -> DataFrame:
     """Per (file, store, customer) amount sums and line counts of passing files.
 
-    The same aggregation that sums amounts counts malformed lines per group;
-    a per-file window over the aggregated rows (not over the lines) then
-    drops every group of a file with any malformed line. So the lines are
-    scanned once, and no line is shuffled, only partial sums.
+    The same aggregation that sums amounts counts malformed lines per group,
+    and every group of a file with any malformed line is then dropped. No line
+    is shuffled, only partial sums.
     """
     per_group = body.groupBy("extract_file", *KEY).agg(
         F.sum("amount").alias("amount"),
         F.count(F.lit(1)).alias("sale_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),
     )
-    file_bad = F.max("_bad").over(Window.partitionBy("extract_file"))
-    return per_group.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0).drop("_bad", "_file_bad")
+    return of_passing_files(per_group)
 
 
 def store_branch_totals_from_lines(
@@ -166,20 +174,10 @@ def store_branch_totals_from_lines(
     return totals_from_customer_sums(per_customer, mapping, mode, max_broadcast_bytes)
 
 
-def group_count(passing_files: DataFrame, totals: DataFrame) -> DataFrame:
-    """Number of totals per passing file; files without a matched sale give 0."""
-    counts = totals.groupBy("extract_file").agg(F.count(F.lit(1)).alias("group_count"))
-    return (
-        passing_files.select("extract_file")
-        .join(counts, "extract_file", "left")
-        .select("extract_file", F.coalesce("group_count", F.lit(0)).cast("long").alias("group_count"))
-    )
-
-
 def group_count_from_lines(
     lines: DataFrame, mapping: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """``group_count`` from extract lines in one scan.
+    """Number of totals per passing file, 0 for files without a matched sale, in one scan of the lines.
 
     Lines are reduced to per-customer malformed counts, joined to the mapping
     with a marker for matched rows, and reduced per file to "any malformed
@@ -253,17 +251,12 @@ def latest_period_medians(
     Month-to-date files of one period are snapshots, not additions: among
     the files with a median row, the one with the latest period end (then
     the latest creation time, then the greatest name) stands for the period.
-    The window groups the files of one period, a handful per month.
     """
     periods = broadcast_if_small(
         files.select("extract_file", "period_start", "period_end", "created_at"), max_broadcast_bytes
     )
     dated = medians.join(periods, "extract_file")
-    latest = Window.partitionBy("period_start").orderBy(
-        F.col("period_end").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("extract_file").desc()
-    )
-    return (
-        dated.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select("period_start", "period_end", "extract_file", "total_amount", "store_number", "branch")
-    )
+    order = F.struct("period_end", "created_at", "extract_file")
+    row = F.struct("period_end", "extract_file", "total_amount", "store_number", "branch")
+    latest = dated.groupBy("period_start").agg(F.max_by(row, order).alias("row"))
+    return latest.select("period_start", "row.*")

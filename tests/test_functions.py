@@ -54,6 +54,10 @@ EXACT_CASES = [
     ("NaN", None),
     ("Infinity", None),
     ("1e39", None),
+    ("0E+38", Decimal("0.00")),
+    ("-.0e99999999999", Decimal("0.00")),
+    ("1e-99999999999", Decimal("0.00")),
+    ("1e99999999999", None),
     ("9999999999999999.995", None),
     ("9999999999999999.994", Decimal("9999999999999999.99")),
 ]

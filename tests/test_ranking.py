@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -83,3 +84,9 @@ def test_window_ranking_within_groups(spark):
     got = sorted((r.idx, r.store_number, r.branch, r.n) for r in ranked if r.extract_file == "f")
     # Equal totals: store "1" with a null branch sorts before branch "A".
     assert got == [(0, "2", "B", 3), (1, "1", None, 3), (2, "1", "A", 3)]
+
+
+def test_missing_rows_of_a_ranked_table_are_an_error():
+    ranking.check_complete(5, 5, "folder")
+    with pytest.raises(RuntimeError, match="4 of 5 rows"):
+        ranking.check_complete(5, 4, "folder")
