@@ -6,7 +6,7 @@ fragment.
 
 Candidates: two similar documents differ in few shingles, so with one fragment
 more than they can have differences, at least one part is equal in both.
-Documents that share an equal part are compared with one of them each, not with
+Documents that share an equal part are compared with two of them, not all with
 each other, and joined into components. Only documents that share a part but
 are still in different components are then compared pair by pair.
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +37,9 @@ FRAGMENTS = 8
 # Bits of the rows that rule out unlike pairs, and documents whose rows are made at once.
 PARITY_BITS = 1024
 BLOCK = 4_000
-# Rounds in which the documents of a shared part are compared with one of them.
-LEADER_ROUNDS = 2
+# Rounds in which the documents of a shared part are compared with two of them.
+LEADER_ROUNDS = 3
+SET_COLUMNS = ("id", "n_shingles", "parity", "content")
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,16 +159,22 @@ def _segments(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(cut, schema)
 
 
+def _alike(percent: int) -> Column:
+    """Whether the bits of two sets, ``a`` and ``b``, allow the similarity.
+
+    At most a share of the sets' summed sizes may lie outside the intersection.
+    """
+    bits = F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    unlike = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return (100 + percent) * unlike <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``) whose sets reach the similarity, by overlaps per fragment."""
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "content", "parity"))), end)
     sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
-    bits = F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    unlike = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    # At most this many shingles of both sets together may lie outside the intersection.
-    pairs = pairs.where((100 + percent) * unlike <= (100 - percent) * sizes)
-    pairs = stored(pairs.select("a", "b", sizes.alias("sizes"), (F.col("content_a") == F.col("content_b")).alias("equal")), "pairs")
+    pairs = stored(pairs.where(_alike(percent)).select("a", "b", sizes.alias("sizes"), (F.col("content_a") == F.col("content_b")).alias("equal")), "pairs")
     unequal = pairs.where("not equal")
     ids = stored(unequal.select(F.col("a").alias("id")).union(unequal.select("b")).distinct(), "pair-members")
     segments = stored(_segments(documents.join(broadcast_if_small(ids), "id", "left_semi"), size), "segments")
@@ -199,7 +206,9 @@ def near_duplicate_components(
     sets = stored(_sets(docs, size, percent), "shingle-sets")
     known = docs.where("id is not null")
     rows = sets.where("id is not null").select("id", F.explode("parts").alias("part"))
-    buckets = rows.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    buckets = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    # Parts that the same documents share lead to the same pairs, so one of them will do.
+    buckets = buckets.groupBy("n", "who").agg(F.min("part").alias("part"))
     shared = stored(rows.join(buckets.select("part"), "part", "left_semi"), "shared-parts")
 
     members = sets.where("id is not null").drop("parts").dropDuplicates(["id"])
@@ -209,15 +218,16 @@ def near_duplicate_components(
         open_parts = found.groupBy("part").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("leader"),
+            *(by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))) for by in (F.min_by, F.max_by)),
         )
-        open_parts = open_parts.where("low < high").select("part", "leader")
+        open_parts = open_parts.toDF("part", "low", "high", "one", "other").where("low < high").select("part", F.array("one", "other").alias("leaders"))
         if turn < LEADER_ROUNDS:
-            pairs = found.join(open_parts, "part").where("component <> leader.component").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+            led = found.join(open_parts, "part").select("id", "component", F.explode("leaders").alias("leader"))
+            pairs = led.where("component <> leader.component").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
         else:
-            left = found.join(open_parts, "part", "left_semi")
-            right = left.select("part", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = left.join(right, "part").where("component < other").select(F.col("id").alias("a"), "b")
+            left = found.join(open_parts, "part", "left_semi").join(members, "id").select("part", "component", *(F.col(c).alias(f"{c}_a") for c in SET_COLUMNS))
+            right = left.select("part", F.col("component").alias("other"), *(F.col(f"{c}_a").alias(f"{c}_b") for c in SET_COLUMNS))
+            pairs = left.join(right, "part").where((F.col("component") < F.col("other")) & _alike(percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_similar(pairs, members, known, size, percent), "links")
         links = new if links is None else links.union(new)
