@@ -34,9 +34,12 @@ def _shingles(line: Column) -> Column:
     return F.when(F.char_length(line) < SHINGLE_LENGTH, F.array(F.xxhash64(line))).otherwise(every)
 
 
-def _bands(line: Column) -> Column:
-    """Hashes of each two neighbours in the line's signature; a single hash is a band too."""
-    signature = F.slice(F.array_sort(F.array_distinct(_hashes(line, SIGNATURE_SHINGLE))), 1, SIGNATURE_HASHES)
+def _signature(line: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(_hashes(line, SIGNATURE_SHINGLE))), 1, SIGNATURE_HASHES)
+
+
+def _bands(signature: Column) -> Column:
+    """Hashes of each two neighbours in a signature; a single hash is a band too."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(signature) - BAND_HASHES + 1, F.lit(1)))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(signature, i, BAND_HASHES)))
 
@@ -44,13 +47,13 @@ def _bands(line: Column) -> Column:
 def _lines(documents: DataFrame) -> DataFrame:
     """``id, place, line, key``: every line that is not blank, lower-cased and trimmed."""
     lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    lines = lines.select("id", "place", F.lower(F.trim(F.translate("raw", "\t\r\f\v", "    "))).alias("line")).where("line <> ''")
+    lines = lines.select("id", "place", F.lower(F.btrim("raw", F.lit(" \t\r\f\v"))).alias("line")).where("line <> ''")
     return lines.withColumn("key", F.xxhash64("line"))
 
 
 def _similar_lines(lines: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of line keys that share a band and reach the similarity."""
-    rows = distinct.select("key", F.explode("bands").alias("band"))
+    rows = distinct.select("key", F.explode(_bands(F.col("signature"))).alias("band"))
     ends = rows.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     pairs = rows.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
     pairs = stored(pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
@@ -85,8 +88,9 @@ def without_similar_lines(
     rest = F.struct(*carried) if carried else F.lit(None)
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), rest.alias("rest"))
     lines = _lines(docs.where("id is not null and text is not null"))
-    found = lines.groupBy("key").agg(
-        F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first(_bands(F.col("line"))).alias("bands")
+    signed = lines.select("key", "id", "place", _signature(F.col("line")).alias("signature"))
+    found = signed.groupBy("key").agg(
+        F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")
     )
     distinct = stored(found, "lines")
     groups = components(_similar_lines(lines, distinct, percent)).select(F.col("node").alias("key"), "component")
