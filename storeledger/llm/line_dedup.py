@@ -58,12 +58,16 @@ def _similar_lines(lines: DataFrame, distinct: DataFrame, percent: int) -> DataF
     pairs = rows.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
     pairs = stored(pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
     members = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "line-members")
-    texts = lines.select("key", "line").join(broadcast_if_small(members), "key", "left_semi").dropDuplicates(["key"])
-    shingles = stored(texts.select("key", _shingles(F.col("line")).alias("shingles")), "line-shingles")
-    left, right = (shingles.select(F.col("key").alias(end), F.col("shingles").alias(f"shingles_{end}")) for end in ("a", "b"))
+    texts = lines.select("key", "line").join(broadcast_if_small(members), "key", "left_semi")
+    texts = stored(texts.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
+    left, right = (texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
+    # The texts are joined and cut into shingles last, as the shingles take many times their room.
+    both = pairs.join(left, "a").join(right, "b")
+    cut = both.select("a", "b", *(_shingles(F.col(f"line_{end}")).alias(f"shingles_{end}") for end in ("a", "b")))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    compared = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), (F.size("shingles_a") + F.size("shingles_b")).alias("both"))
-    return compared.where(f"100 * shared >= {percent} * (both - shared)").select("a", "b")
+    sizes = F.size("shingles_a") + F.size("shingles_b")
+    compared = cut.select("a", "b", shared.alias("shared"), sizes.alias("sizes"))
+    return stored(compared, "line-overlaps").where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
 
 
 def without_similar_lines(

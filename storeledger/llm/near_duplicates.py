@@ -206,10 +206,12 @@ def near_duplicate_components(
     sets = stored(_sets(docs, size, percent), "shingle-sets")
     known = docs.where("id is not null")
     rows = sets.where("id is not null").select("id", F.explode("parts").alias("part"))
-    buckets = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    repeated = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    shared = stored(rows.join(repeated, "part", "left_semi"), "shared-parts")
     # Parts that the same documents share lead to the same pairs, so one of them will do.
-    buckets = buckets.groupBy("n", "who").agg(F.min("part").alias("part"))
-    shared = stored(rows.join(buckets.select("part"), "part", "left_semi"), "shared-parts")
+    owners = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    needed = owners.groupBy("n", "who").agg(F.min("part").alias("part")).select("part")
+    shared = stored(shared.join(needed, "part", "left_semi"), "needed-parts")
 
     members = sets.where("id is not null").drop("parts").dropDuplicates(["id"])
     links = None
