@@ -206,10 +206,12 @@ def near_duplicate_components(
     sets = stored(_sets(docs, size, percent), "shingle-sets")
     known = docs.where("id is not null")
     rows = sets.where("id is not null").select("id", F.explode("parts").alias("part"))
-    repeated = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
-    shared = stored(rows.join(repeated, "part", "left_semi"), "shared-parts")
+    who = F.xxhash64("id")
+    repeated = rows.groupBy("part").agg(F.min(who).alias("low"), F.max(who).alias("high")).where("low < high").select("part")
+    # Rows that share an id own a part once. Dealing by both columns spreads the parts that very many documents share.
+    shared = stored(rows.join(repeated, "part", "left_semi").repartition("part", "id").distinct(), "shared-parts")
     # Parts that the same documents share lead to the same pairs, so one of them will do.
-    owners = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    owners = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(who).alias("who"))
     needed = owners.groupBy("n", "who").agg(F.min("part").alias("part")).select("part")
     shared = stored(shared.join(needed, "part", "left_semi"), "needed-parts")
 

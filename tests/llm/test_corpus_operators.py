@@ -111,6 +111,12 @@ def test_near_duplicates_match_brute_force(documents, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), found[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_of_repeated_rows(documents):
+    once = {tuple(r) for r in near_duplicate_components(documents, size=3, percent=90).collect()}
+    twice = near_duplicate_components(documents.union(documents), size=3, percent=90).collect()
+    assert Counter(map(tuple, twice)) == {row: 2 for row in once}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_hits_match_brute_force(spark, documents, block_bytes):
     base = words(120, 1)
