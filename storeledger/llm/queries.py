@@ -131,10 +131,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest embeddings of every fiftieth one, by the Hamming distance of their codes.
 
-    ``query, id, distance, rank``.
+    ``query, id, distance, rank``. Embeddings of another length than most have
+    no code and take no part; of equally frequent lengths the greatest counts.
     """
     embeddings = read_table(spark, folder, "embeddings")
-    dimensions = embeddings.agg(F.max(F.size("embedding"))).first()[0] or 0
+    lengths = embeddings.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
+    usual = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    dimensions = usual["length"] if usual else 0
     codes = stored(embeddings.select(F.col("vec_id").alias("id"), binary_codes(dimensions)("embedding").alias("code")), "embedding-codes")
     return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
 

@@ -22,6 +22,7 @@ from storeledger.llm.html_text import extract_main_text, main_text
 from storeledger.llm.line_dedup import without_similar_lines
 from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.quality import fit_quality_model, quality_scorer
+from storeledger.llm.queries import nearest_embeddings
 from storeledger.llm.repeated_passages import without_repeated_passages
 from storeledger.llm.sentencepiece_codec import decoder, encode_texts, encoder, read_vocabulary
 from storeledger.llm.token_counts import TokenTrie, piece_scores, token_counter
@@ -247,3 +248,10 @@ def test_nearest_codes_match_brute_force(spark):
     rows = nearest_codes(table, spark.createDataFrame(asked, "id bigint, code bigint"), k=5).collect()
     assert {tuple(r) for r in rows} == expected
     assert nearest_codes(table.where("id < 3"), table.where("id = 1"), k=5).count() == 2
+
+
+def test_one_long_embedding_leaves_the_others(spark, scratch_dir):
+    rows = [(i, [1.0 + i] * 8) for i in range(12)] + [(100, [1.0] * 9), (150, None), (200, [])]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(f"{scratch_dir}/embeddings.parquet")
+    found = nearest_embeddings(spark, scratch_dir).collect()
+    assert {(r.query, r.id, r.distance) for r in found} == {(0, i, 0) for i in range(1, 11)}
