@@ -92,34 +92,40 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(contents, byte_ids, characters, table[:, 0], table[:, 1].astype(np.int32), by_rank)
 
 
-def _skipped(keys: np.ndarray, number: int, threshold: int) -> np.ndarray:
+def _skipped(keys: np.ndarray, numbers: np.ndarray, threshold: int) -> np.ndarray:
     """The keyed draws for the candidate with this number in each agenda."""
-    block = mix(keys + np.uint64((number // 8 + 1) * 0x9E3779B97F4A7C15 % 2**64))
-    return (block >> np.uint64(number % 8 * 8)) & np.uint64(255) < threshold
+    numbers = numbers.astype(np.uint64)
+    block = mix(keys + (numbers // np.uint64(8) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+    return (block >> (numbers % np.uint64(8) * np.uint64(8))) & np.uint64(255) < threshold
+
+
+def _agenda(vocabulary: Vocabulary, symbols: np.ndarray) -> np.ndarray:
+    """Ranks of the merges of each symbol with the next one, one word a row."""
+    agenda = np.full(symbols.shape, NEVER, np.int32)
+    agenda[:, :-1] = vocabulary.merges(symbols[:, :-1], symbols[:, 1:])
+    return agenda
 
 
 def _segment_rows(
-    vocabulary: Vocabulary, symbols: np.ndarray, keys: np.ndarray, drawn: np.ndarray, threshold: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the symbols of words of equal length, one word a row; the first ``drawn`` candidates may be skipped.
+    vocabulary: Vocabulary, symbols: np.ndarray, agenda: np.ndarray, keys: np.ndarray, numbers: np.ndarray, ends: np.ndarray, threshold: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Take candidates ``numbers`` to ``ends`` from the agendas of words of equal length, one word a row.
 
-    Returns the rows, with ``GAP`` in the places freed at their ends, and the
-    number of candidates taken from each agenda.
+    Returns the rows, with ``GAP`` in the places freed at their ends, what is
+    left of their agendas, and the number of candidates taken from each.
     """
-    result, taken = symbols.copy(), np.zeros(len(symbols), np.int64)
+    result, rest, taken = symbols.copy(), agenda.copy(), numbers.copy()
     rows, width = np.arange(len(symbols)), symbols.shape[1]
-    agenda = np.full(symbols.shape, NEVER, np.int32)
-    agenda[:, :-1] = vocabulary.merges(symbols[:, :-1], symbols[:, 1:])
-    columns, number = np.arange(width), 0
+    columns = np.arange(width)
     while len(rows):
         best = agenda.argmin(axis=1)
         rank = agenda[np.arange(len(rows)), best]
-        open_rows = rank < NEVER
+        open_rows = (rank < NEVER) & (numbers < ends)
         if not open_rows.all():
-            result[rows[~open_rows]] = symbols[~open_rows]
-            taken[rows[~open_rows]] = number
-            rows, symbols, agenda, keys, drawn, best, rank = (x[open_rows] for x in (rows, symbols, agenda, keys, drawn, best, rank))
-        skip = _skipped(keys, number, threshold) & (number < drawn)
+            done = rows[~open_rows]
+            result[done], rest[done], taken[done] = symbols[~open_rows], agenda[~open_rows], numbers[~open_rows]
+            rows, symbols, agenda, keys, numbers, ends, best, rank = (x[open_rows] for x in (rows, symbols, agenda, keys, numbers, ends, best, rank))
+        skip = _skipped(keys, numbers, threshold) if threshold else np.zeros(len(rows), bool)
         agenda[skip, best[skip]] = NEVER
         at = np.flatnonzero(~skip)
         place = best[at]
@@ -136,33 +142,40 @@ def _segment_rows(
         left = place[before] - 1
         later[own[before], left] = vocabulary.merges(merged[own[before], left], merged[own[before], left + 1])
         symbols[at], agenda[at] = merged, later
-        number += 1
-    return result, taken
+        numbers = numbers + 1
+    return result, rest, taken
 
 
 def _segment_words(vocabulary: Vocabulary, symbols: np.ndarray, keys: np.ndarray, threshold: int) -> np.ndarray:
-    """Segment words of equal length; equal words with equal draws share the work.
+    """Segment words of equal length; equal words share the work while their draws are equal.
 
-    As many candidates are drawn for as the word takes without dropout.
+    A word without a skip among as many draws as it takes without dropout is
+    segmented as without it. The others share what equal draws up to there lead
+    to, and go on with draws of their own until their agendas are empty.
     """
     content = np.zeros(len(symbols), np.uint64)
     for column in symbols.T:
         content = mix(content + column.astype(np.uint64))
     _, one, word = np.unique(content, return_index=True, return_inverse=True)
-    plain, taken = _segment_rows(vocabulary, symbols[one], keys[one], np.zeros(len(one), np.int64), 0)
+    start, agenda = np.zeros(len(one), np.int64), _agenda(vocabulary, symbols[one])
+    plain, _, taken = _segment_rows(vocabulary, symbols[one], agenda.copy(), keys[one], start, np.full(len(one), NEVER), 0)
     result, taken = plain[word], taken[word]
     drawn = content.copy()
     for number in range(int(taken.max(initial=0)) if threshold else 0):
-        skipped = np.flatnonzero(_skipped(keys, number, threshold) & (number < taken))
+        skipped = np.flatnonzero(_skipped(keys, np.array([number]), threshold) & (number < taken))
         drawn[skipped] = mix(drawn[skipped] + np.uint64(number + 1))
     varied = np.flatnonzero(drawn != content)
-    _, one, word = np.unique(drawn[varied], return_index=True, return_inverse=True)
-    one = varied[one]
-    result[varied] = _segment_rows(vocabulary, symbols[one], keys[one], taken[one], threshold)[0][word]
+    _, first, group = np.unique(drawn[varied], return_index=True, return_inverse=True)
+    one, agenda = varied[first], agenda[word[varied[first]]]
+    shared, agenda, numbers = _segment_rows(vocabulary, symbols[one], agenda, keys[one], np.zeros(len(one), np.int64), taken[one], threshold)
+    result[varied] = shared[group]
+    unfinished = (agenda < NEVER).any(axis=1)[group]
+    own, group = varied[unfinished], group[unfinished]
+    result[own] = _segment_rows(vocabulary, shared[group], agenda[group], keys[own], numbers[group], np.full(len(own), NEVER), threshold)[0]
     return result
 
 
-def _segment_word(vocabulary: Vocabulary, symbols: np.ndarray, key: int, threshold: int, drawn: int = 0) -> tuple[list[int], int]:
+def _segment_word(vocabulary: Vocabulary, symbols: np.ndarray, key: int, threshold: int) -> list[int]:
     """The same for one long word, with the agenda in a heap."""
     parts: list[int | None] = symbols.tolist()
     after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
@@ -184,7 +197,7 @@ def _segment_word(vocabulary: Vocabulary, symbols: np.ndarray, key: int, thresho
         if after[left] != right or parts[left] != first or parts[right] != second:
             continue
         number += 1
-        if number <= drawn and _skipped(own_key, number - 1, threshold)[0]:
+        if threshold and _skipped(own_key, np.array([number - 1]), threshold)[0]:
             continue
         parts[left], parts[right] = int(vocabulary.by_rank[rank]), None
         after[left] = after[right]
@@ -192,9 +205,7 @@ def _segment_word(vocabulary: Vocabulary, symbols: np.ndarray, key: int, thresho
             before[after[right]] = left
         for found in candidates((before[left], left), (left, after[left])):
             heappush(agenda, found)
-    if threshold and not drawn:
-        return _segment_word(vocabulary, symbols, key, threshold, number) if number else (symbols.tolist(), 0)
-    return [p for p in parts if p is not None], number
+    return [p for p in parts if p is not None]
 
 
 def _spelled(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,7 +251,7 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, thre
             symbols[places] = _segment_words(vocabulary, symbols[places], own_keys[words], threshold)
         elif length > LONG_WORD:
             for own, word in zip(places, words):
-                parts, _ = _segment_word(vocabulary, symbols[own], int(own_keys[word]), threshold)
+                parts = _segment_word(vocabulary, symbols[own], int(own_keys[word]), threshold)
                 symbols[own] = parts + [GAP] * (length - len(parts))
     used = symbols != GAP
     ids, counts = _spelled(vocabulary, symbols[used])

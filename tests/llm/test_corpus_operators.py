@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from storeledger.llm import sentencepiece_codec
 from storeledger.llm.binary_search import nearest_codes
 from storeledger.llm.components import components
 from storeledger.llm.decontamination import benchmark_hits
@@ -211,6 +212,18 @@ def test_encoding_is_that_of_the_library_and_decodes(spark, documents, model_fil
     assert seen[0] == seen[2] != seen[1]
 
 
+def test_every_merge_can_be_skipped(model_file, monkeypatch):
+    vocabulary = read_vocabulary(model_file)
+    texts = pa.array(["another international thing", "ab" * 150])
+    unmerged = encode_texts(vocabulary, texts, np.arange(2, dtype=np.uint64), 256).to_pylist()
+    assert [len(ids) for ids in unmerged] == [len(t) + 1 for t in texts.to_pylist()]
+    # Words segmented together and one by one take the same draws.
+    many, keys = pa.array(["another international thing, the the"] * 500), np.arange(500, dtype=np.uint64)
+    together = encode_texts(vocabulary, many, keys, 60)
+    monkeypatch.setattr(sentencepiece_codec, "LONG_WORD", 1)
+    assert together == encode_texts(vocabulary, many, keys, 60)
+
+
 def test_token_counts_match_viterbi(spark, documents, model_file):
     scores = {"▁": -2.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.2, "▁ab": -6.0, "ba": -3.1}
 
