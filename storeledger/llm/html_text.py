@@ -4,8 +4,9 @@ Blocks of an article share the path of tags that leads to them, while menus,
 notices and adverts sit on other paths with little text and punctuation. So
 text length and punctuation are summed per path, smoothed along the page,
 multiplied, and compared with a threshold to find the paths that hold content.
-The element around most of that content is the article; everything in it
-counts, short lines included, but for parts marked as something else.
+The element around most of that content is the article. Headings and short lines
+on other paths stay with it where they stand beside content, unless they are
+mostly links or marked as something else.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 BOUNDS = frozenset("ul ol dl table article section main body div".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that hold the whole page, those that hold parts of a text, and those that hold all of it.
+PAGE = frozenset(["", "html", "body"])
+SECTIONS = PAGE | {"article", "section", "main", "div"}
+ARTICLES = frozenset(["article", "main"])
 # Words in class, id or role that mark an element as something beside the article.
 MARKED = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|alerts?|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|gdpr|"
@@ -203,6 +208,31 @@ def _within(element: Element | None, ancestor: Element) -> bool:
     return element is ancestor
 
 
+def _around(element: Element, tags: frozenset[str]) -> Element | None:
+    """The innermost element with one of the tags, ``element`` included."""
+    while element is not None and element.tag not in tags:
+        element = element.parent
+    return element
+
+
+def _beside(blocks: list[Block], content: set[str]) -> list[bool]:
+    """Whether each block stands beside content: in the same section, or for headings in the same article.
+
+    A section that is the whole page brings in headings only.
+    """
+    found = [b.element for b in blocks if b.path in content]
+    sections = {id(_around(e, SECTIONS)) for e in found}
+    articles = {id(_around(e, ARTICLES)) for e in found} - {id(None)}
+
+    def beside(b: Block) -> bool:
+        section = _around(b.element, SECTIONS)
+        if b.element.tag in HEADINGS:
+            return id(section) in sections or id(_around(b.element, ARTICLES)) in articles
+        return id(section) in sections and section.tag not in PAGE and 2 * b.linked <= len(b.text)
+
+    return [beside(b) for b in blocks]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has none."""
     blocks = _blocks(page or "")
@@ -210,13 +240,7 @@ def main_text(page: str | None) -> str:
         return ""
     content = _content_paths(blocks)
     article = _article(blocks, content)
-    named = article.tag in ("article", "main")
-    kept = [
-        b.text
-        for b in blocks
-        if _within(b.element, article)
-        and (named or b.path in content or b.element.tag in HEADINGS or article.tag not in ("", "html", "body") and 2 * b.linked <= len(b.text))
-    ]
+    kept = [b.text for b, beside in zip(blocks, _beside(blocks, content)) if _within(b.element, article) and (b.path in content or beside)]
     return "\n".join(kept)
 
 

@@ -180,6 +180,13 @@ def test_main_text_of_pages(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+LONG = "Long text, with words; and more of them. " * 6
+
+
+def test_tag_paths_decide_within_an_article():
+    assert main_text(f"<article><h1>T</h1><p>{LONG}<p>{LONG}<div><span>Short words</span></div></article>").split("\n") == ["T", LONG.strip(), LONG.strip()]
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     good = [(" ".join(words(60, i)).capitalize() + ".", 1) for i in range(120)]
