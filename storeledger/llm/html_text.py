@@ -4,9 +4,9 @@ Blocks of an article share the path of tags that leads to them, while menus,
 notices and adverts sit on other paths with little text and punctuation. So
 text length and punctuation are summed per path, smoothed along the page,
 multiplied, and compared with a threshold to find the paths that hold content.
-The element around most of that content is the article. Headings and short lines
-on other paths stay with it where they stand beside content, unless they are
-mostly links or marked as something else.
+Everything on these paths is kept, wherever it stands. Headings and short lines on
+other paths stay where they stand beside content, unless they are mostly links or
+marked as something else.
 """
 
 from __future__ import annotations
@@ -62,8 +62,6 @@ DEEPEST = 512
 
 # A path is content when its fused ratio reaches this share of the spread over the page.
 THRESHOLD = 0.5
-# The article is the innermost element with at least this share of the content.
-COVERED = 0.8
 
 
 @dataclass
@@ -184,30 +182,6 @@ def _content_paths(blocks: list[Block]) -> set[str]:
     return {path for path, value in fused.items() if value >= THRESHOLD * spread}
 
 
-def _article(blocks: list[Block], content: set[str]) -> Element:
-    """The element that holds the article: an article or main element, else the one around most content."""
-    held: dict[int, list] = {}
-    total = 0
-    for b in blocks:
-        size = len(b.text) if b.path in content else 0
-        total += size
-        e = b.element
-        while e is not None:
-            held.setdefault(id(e), [0, e])[0] += size
-            e = e.parent
-    for tag in ("article", "main"):
-        named = [x for x in held.values() if x[1].tag == tag]
-        if named:
-            return max(named, key=lambda x: x[0])[1]
-    return max((e for size, e in held.values() if size >= COVERED * total), key=lambda e: e.depth)
-
-
-def _within(element: Element | None, ancestor: Element) -> bool:
-    while element is not None and element is not ancestor:
-        element = element.parent
-    return element is ancestor
-
-
 def _around(element: Element, tags: frozenset[str]) -> Element | None:
     """The innermost element with one of the tags, ``element`` included."""
     while element is not None and element.tag not in tags:
@@ -239,9 +213,7 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     content = _content_paths(blocks)
-    article = _article(blocks, content)
-    kept = [b.text for b, beside in zip(blocks, _beside(blocks, content)) if _within(b.element, article) and (b.path in content or beside)]
-    return "\n".join(kept)
+    return "\n".join(b.text for b, beside in zip(blocks, _beside(blocks, content)) if b.path in content or beside)
 
 
 @F.pandas_udf(T.StringType())

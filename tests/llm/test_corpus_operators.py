@@ -187,6 +187,16 @@ def test_tag_paths_decide_within_an_article():
     assert main_text(f"<article><h1>T</h1><p>{LONG}<p>{LONG}<div><span>Short words</span></div></article>").split("\n") == ["T", LONG.strip(), LONG.strip()]
 
 
+def test_content_outside_one_element_stays():
+    text = f"<p>{LONG}</p>"
+    pages = {
+        f"<div>{text * 3}</div><article><h3>Teaser</h3><p>Read more</p></article>": [LONG.strip()] * 3,
+        f"<article><h2>A</h2>{text * 2}</article><article><h2>B</h2>{text}</article>": ["A", LONG.strip(), LONG.strip(), "B", LONG.strip()],
+        f"<div><div><p>Intro. {LONG}</div><section>{text * 6}</section></div>": [f"Intro. {LONG.strip()}", *[LONG.strip()] * 6],
+    }
+    assert {page: main_text(page).split("\n") for page in pages} == pages
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     good = [(" ".join(words(60, i)).capitalize() + ".", 1) for i in range(120)]
