@@ -1,11 +1,14 @@
 """Keep one of all similar lines in a corpus, with DataFrame functions alone.
 
-Lines get MinHash signatures: the least hashes of their character shingles.
-Neighbouring hashes of a signature form bands, and lines that share a band are
-candidates. Within a band all lines are compared with the first and the last
-one, so that a band of any size costs two comparisons a line. Pairs whose exact
-Jaccard similarity suffices are joined into components, of which the first
-line in the corpus stays.
+Lines get MinHash signatures: the least hashes of their character
+shingles. Neighbouring hashes of a signature form bands, and lines
+that share a band are candidates. Within a band all lines are first compared with
+a few of them, in rounds with other ones each time, and joined into components.
+Lines that share a band but are still in different components are then compared
+pair by pair. Of each component the first line in the corpus stays.
+
+Pairs that must differ too much by a count of bits are dropped before their texts
+are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ SIGNATURE_HASHES = 8
 BAND_HASHES = 2
 # Similarity is judged on all shingles of 5 characters; a shorter line is one shingle.
 SHINGLE_LENGTH = 5
+# Rounds in which the lines of a band are compared with a few of them.
+LEADER_ROUNDS = 3
+# Whether an odd number of a line's shingles falls on each of 256 bits.
+PARITIES = tuple(f"parity_{k}" for k in range(4))
 
 
 def _hashes(text: Column, pattern: str) -> Column:
@@ -44,6 +51,21 @@ def _bands(signature: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(signature, i, BAND_HASHES)))
 
 
+def _parity(k: int) -> Column:
+    bit = f"if((s & 192L) = {64 * k}L, shiftleft(1L, cast(s & 63L as int)), 0L)"
+    return F.expr(f"aggregate(shingles, 0L, (bits, s) -> bits ^ {bit})").alias(PARITIES[k])
+
+
+def _alike(percent: int) -> Column:
+    """Whether sizes and bits of two lines' sets, ``a`` and ``b``, allow the similarity.
+
+    At most a share of the sets' summed sizes may lie outside the intersection.
+    """
+    unlike = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES), F.lit(0))
+    least = F.greatest(unlike, F.abs(F.col("size_a") - F.col("size_b")))
+    return (100 + percent) * least <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """``id, place, line, key``: every line that is not blank, lower-cased and trimmed."""
     lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
@@ -51,15 +73,8 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("key", F.xxhash64("line"))
 
 
-def _similar_lines(lines: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of line keys that share a band and reach the similarity."""
-    rows = distinct.select("key", F.explode(_bands(F.col("signature"))).alias("band"))
-    ends = rows.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    pairs = rows.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
-    pairs = stored(pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
-    members = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "line-members")
-    texts = lines.select("key", "line").join(broadcast_if_small(members), "key", "left_semi")
-    texts = stored(texts.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) of line keys that reach the similarity."""
     left, right = (texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
     # The texts are joined and cut into shingles last, as the shingles take many times their room.
     both = pairs.join(left, "a").join(right, "b")
@@ -70,6 +85,42 @@ def _similar_lines(lines: DataFrame, distinct: DataFrame, percent: int) -> DataF
     return stored(compared, "line-overlaps").where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
 
 
+def _line_groups(lines: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """``key, component`` of all lines linked to others that share a band and reach the similarity."""
+    rows = distinct.select("key", F.explode(_bands(F.col("signature"))).alias("band"))
+    owners = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("key").alias("who")).where("n > 1")
+    # Bands that the same lines share lead to the same pairs, so one of them will do.
+    needed = stored(owners.groupBy("n", "who").agg(F.min("band").alias("band")).select("band"), "needed-bands")
+    shared = stored(rows.join(needed, "band", "left_semi"), "shared-bands")
+    members = shared.select("key").distinct()
+    texts = lines.select("key", "line").join(broadcast_if_small(members), "key", "left_semi")
+    texts = texts.groupBy("key").agg(F.first("line").alias("line")).withColumn("shingles", _shingles(F.col("line")))
+    texts = stored(texts.select("key", "line", F.size("shingles").alias("size"), *(_parity(k) for k in range(len(PARITIES)))), "line-texts")
+    facts = [texts.select(*(F.col(c).alias(f"{c}_{end}") for c in ("key", "size", *PARITIES))) for end in ("a", "b")]
+
+    links = None
+    found = shared.select("band", "key", F.col("key").alias("component"))
+    for turn in range(LEADER_ROUNDS + 1):
+        ends = [by("key", F.xxhash64("key", F.lit(turn))) for by in (F.min_by, F.max_by)]
+        open_bands = found.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*ends).alias("leaders"))
+        open_bands = open_bands.where("low < high").select("band", "leaders")
+        if turn < LEADER_ROUNDS:
+            led = found.join(open_bands, "band").select("key", F.explode("leaders").alias("other")).where("key <> other")
+            pairs = led.select(F.least("key", "other").alias("key_a"), F.greatest("key", "other").alias("key_b")).distinct()
+            pairs = pairs.join(facts[0], "key_a").join(facts[1], "key_b").where(_alike(percent))
+        else:
+            left = found.join(open_bands, "band", "left_semi").withColumnRenamed("key", "key_a").join(facts[0], "key_a")
+            right = left.toDF(*(c[:-2] + "_b" if c.endswith("_a") else c for c in left.columns)).withColumnRenamed("component", "other")
+            pairs = left.join(right, "band").where((F.col("component") < F.col("other")) & _alike(percent))
+        pairs = stored(pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct(), "line-pairs")
+        pairs = pairs if links is None else pairs.join(links, ["a", "b"], "left_anti")
+        new = _linked(pairs, texts, percent)
+        links = new if links is None else links.union(new)
+        groups = stored(components(links).select(F.col("node").alias("key"), "component"), "line-groups")
+        found = shared.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("component"))
+    return groups
+
+
 def without_similar_lines(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, carried: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -97,7 +148,7 @@ def without_similar_lines(
         F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")
     )
     distinct = stored(found, "lines")
-    groups = components(_similar_lines(lines, distinct, percent)).select(F.col("node").alias("key"), "component")
+    groups = _line_groups(lines, distinct, percent)
     named = distinct.select("key", "first", "copies").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("members")).where("members > 1")
     repeated = stored(named.join(kept, "component").select("key", "kept"), "repeated-lines")

@@ -153,6 +153,20 @@ def test_similar_lines_leave_the_first(spark):
     }
 
 
+def assert_similar_lines_go(spark, lines: list[str], percent: int) -> None:
+    sets = [{x[k : k + 5] for k in range(len(x) - 4)} for x in lines]
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    expected = {i for i, first in least_linked(list(range(len(lines))), pairs).items() if i != first}
+    rows = without_similar_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"), percent=percent).collect()
+    assert expected and {r.doc_id for r in rows if r.n_removed} == expected
+
+
+def test_similar_lines_of_a_template_meet(spark):
+    opening = "This notice was sent to all members of the club who live in the town of"
+    lines = [f"{opening} {' '.join(words(3, seed, 10**6))}" for seed in range(100)]
+    assert_similar_lines_go(spark, [x for line in lines for x in (line, f"{line}.")], 90)
+
+
 def test_web_archive_round_trip(spark, scratch_dir):
     text = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 10
     pages = [(5, "http://a/ b\r\nX: y", text), (2, "http://c", text), (9, None, text), (3, "u", "small"), (4, "u", "small"), (6, "v", None), (None, "n", text)]
