@@ -1,7 +1,7 @@
 """Keep one of all similar lines in a corpus, with DataFrame functions alone.
 
-Lines get MinHash signatures: the least hashes of their character
-shingles. Neighbouring hashes of a signature form bands, and lines
+Lines get MinHash signatures: the least hashes of the character shingles that
+similarity is judged on. Neighbouring hashes of a signature form bands, and lines
 that share a band are candidates. Within a band all lines are first compared with
 a few of them, in rounds with other ones each time, and joined into components.
 Lines that share a band but are still in different components are then compared
@@ -20,35 +20,36 @@ from storeledger.llm.components import components
 from storeledger.llm.storage import stored
 from storeledger.operators.sizing import broadcast_if_small
 
-# Signatures use shingles of 12 characters at word starts (after white space or a non-ASCII character).
-SIGNATURE_SHINGLE = r"(?s)(?<![\x21-\x7E])(?=(\S.{0,11}))"
-SIGNATURE_HASHES = 8
-BAND_HASHES = 2
 # Similarity is judged on all shingles of 5 characters; a shorter line is one shingle.
 SHINGLE_LENGTH = 5
+SIGNATURE_HASHES = 16
+# Similar sets have three neighbouring hashes in common, but for those of 4 and 5 shingles, which may have only two.
+BAND_HASHES = 3
+FEW_SHINGLES = 5
 # Rounds in which the lines of a band are compared with a few of them.
 LEADER_ROUNDS = 3
 # Whether an odd number of a line's shingles falls on each of 256 bits.
 PARITIES = tuple(f"parity_{k}" for k in range(4))
 
 
-def _hashes(text: Column, pattern: str) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s))
-
-
 def _shingles(line: Column) -> Column:
-    every = F.array_distinct(_hashes(line, f"(?s)(?=(.{{{SHINGLE_LENGTH}}}))"))
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_LENGTH}}}))"), F.lit(1))
+    every = F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
     return F.when(F.char_length(line) < SHINGLE_LENGTH, F.array(F.xxhash64(line))).otherwise(every)
 
 
 def _signature(line: Column) -> Column:
-    return F.slice(F.sort_array(F.array_distinct(_hashes(line, SIGNATURE_SHINGLE))), 1, SIGNATURE_HASHES)
+    return F.slice(F.sort_array(_shingles(line)), 1, SIGNATURE_HASHES)
 
 
 def _bands(signature: Column) -> Column:
-    """Hashes of each two neighbours in a signature; a single hash is a band too."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(signature) - BAND_HASHES + 1, F.lit(1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(signature, i, BAND_HASHES)))
+    """Hashes of each three neighbours in a signature, in short ones also of each two; fewer hashes are one band."""
+
+    def runs(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(signature) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(signature, i, length)))
+
+    return F.when(F.size(signature) <= FEW_SHINGLES, F.array_union(runs(BAND_HASHES - 1), runs(BAND_HASHES))).otherwise(runs(BAND_HASHES))
 
 
 def _parity(k: int) -> Column:
@@ -137,8 +138,8 @@ def without_similar_lines(
     blank. Documents should have distinct ids: rows that share an id lose the
     same places, and rows without an id keep all their lines.
 
-    The signatures find nearly all pairs at the threshold and practically all
-    pairs well above it.
+    At 80 per cent and above the signatures find all similar pairs of short lines,
+    nearly all pairs of long lines at the threshold and practically all well above.
     """
     rest = F.struct(*carried) if carried else F.lit(None)
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), rest.alias("rest"))

@@ -167,6 +167,11 @@ def test_similar_lines_of_a_template_meet(spark):
     assert_similar_lines_go(spark, [x for line in lines for x in (line, f"{line}.")], 90)
 
 
+def test_similar_short_lines_meet(spark):
+    lines = ["advertisement continues", "share this article", "share this article on facebook", "see more here", "read it all"]
+    assert_similar_lines_go(spark, [x for line in lines for x in (line, f"{line}.")], 80)
+
+
 def test_web_archive_round_trip(spark, scratch_dir):
     text = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 10
     pages = [(5, "http://a/ b\r\nX: y", text), (2, "http://c", text), (9, None, text), (3, "u", "small"), (4, "u", "small"), (6, "v", None), (None, "n", text)]
