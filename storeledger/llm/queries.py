@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.binary_search import binary_codes, nearest_codes
+from storeledger.llm.centroid_clusters import centroid_clusters, with_inertia
 from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.html_text import extract_main_text
 from storeledger.llm.line_dedup import without_similar_lines
@@ -19,6 +20,7 @@ from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.quality import fit_quality_model, quality_scorer
 from storeledger.llm.repeated_passages import without_repeated_passages
 from storeledger.llm.sentencepiece_codec import decoder, encoder, read_vocabulary
+from storeledger.llm.sharding import assign_shards
 from storeledger.llm.storage import new_path, stored
 from storeledger.llm.token_counts import piece_scores, token_counter
 from storeledger.llm.warc import read_archives, write_archives
@@ -145,3 +147,28 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with one line left of all similar ones: ``doc_id, n_lines, n_removed, text``."""
     return without_similar_lines(read_table(spark, folder, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into 40 shards of equal row counts, give or take one.
+
+    ``doc_id, size, text_crc32, law, shard, slot, grown_shard``. ``size`` is the
+    bytes of the text and 16 more; ``law`` names what is kept equal, here
+    ``rows``; another shard would move most rows, so ``grown_shard`` is null.
+    """
+    text = F.coalesce("text", F.lit(""))
+    facts = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    dealt = assign_shards(facts, ["doc_id", "text_crc32", "size"], shards=40, seed=1)
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding of 64 components in one of 16 clusters, after three rounds.
+
+    ``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``.
+    """
+    assignment, centroids = centroid_clusters(read_table(spark, folder, "embeddings"), clusters=16, rounds=3, dimensions=64, scale=64, seed=1)
+    return with_inertia(stored(assignment, "clusters"), centroids)
