@@ -9,14 +9,18 @@ returns a lazy DataFrame; nothing is collected except bounded control values
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeledger.operators import headers, ranking
+from storeledger.operators import headers, quantiles, ranking
+from storeledger.plans import booking_days, key_repairs
 from storeledger.plans import diagnostics as diag
 from storeledger.plans import report
 from storeledger.plans import snapshots as snap
 from storeledger.plans import sales as sp
 from storeledger.sources import tables
 
+# Quantiles of the sale amounts: the tails, the quartiles and the median.
+AMOUNT_QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 # Order of the global sale ranking: amount, then file and line position.
 SALE_ORDER = ["amount", "extract_file", "line_no"]
 
@@ -159,6 +163,15 @@ def approx_median_sale_amount(spark: SparkSession, folder: str) -> DataFrame:
     return diag.approx_median_sale_amount(_sales(spark, folder))
 
 
+def exact_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """``quantile, position, amount, sales``: exact quantiles of all sale amounts, each with its 0-based position."""
+    sales = _sales(spark, folder)
+    found = quantiles.exact_quantiles(sales.select((F.col("amount") * 100).alias("cents")), "cents", AMOUNT_QUANTILES)
+    rows = spark.createDataFrame(found, "quantile double, position bigint, cents bigint, sales bigint")
+    amount = (F.col("cents").cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+    return rows.select("quantile", "position", amount.alias("amount"), "sales")
+
+
 # -- data quality -------------------------------------------------------------
 
 
@@ -211,6 +224,21 @@ def latest_period_medians(spark: SparkSession, folder: str) -> DataFrame:
     return sp.latest_period_medians(median_store_branch_sales(spark, folder), tables.extract_files(spark, folder))
 
 
+def suggested_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return key_repairs.suggested_key_repairs(_customer_sums(spark, folder), tables.portfolio(spark, folder))
+
+
+# -- booking days ------------------------------------------------------------
+
+
+def booking_period_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return booking_days.booking_period_coverage(_lines(spark, folder), tables.extract_files(spark, folder))
+
+
+def customer_activity_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return booking_days.customer_activity_spells(_lines(spark, folder))
+
+
 # -- snapshots ---------------------------------------------------------------
 
 

@@ -358,3 +358,87 @@ d AS (
 )
 SELECT period_start, period_end, extract_file, total_amount, store_number, branch FROM d WHERE r = 1"""
 )
+
+_PASSED = """
+passed AS (
+  SELECT DISTINCT extract_file FROM extract_lines WHERE extract_file NOT IN (SELECT extract_file FROM failed)
+)"""
+
+CURRENT_SALES_LEDGER_SQL = (
+    _with(_BODY, _sales("exact"), _PASSED)
+    + """,
+snapshots AS (
+  SELECT f.period_start, f.extract_file,
+         ROW_NUMBER() OVER (PARTITION BY f.period_start
+                            ORDER BY f.period_end DESC NULLS LAST, f.created_at DESC NULLS LAST, f.extract_file DESC) AS r
+  FROM extract_files f JOIN passed USING (extract_file) WHERE f.period_start IS NOT NULL
+)
+SELECT c.period_start, s.* FROM sales s JOIN snapshots c USING (extract_file) WHERE c.r = 1"""
+)
+
+EXACT_AMOUNT_QUANTILES_SQL = (
+    _with(_BODY, _sales("exact"))
+    + """,
+ordered AS (SELECT amount, ROW_NUMBER() OVER (ORDER BY amount) - 1 AS position, COUNT(*) OVER () AS sales FROM sales)
+SELECT q.quantile, o.position, o.amount, o.sales
+FROM (VALUES (0.01::DOUBLE), (0.1), (0.25), (0.5), (0.75), (0.9), (0.99)) q(quantile)
+JOIN ordered o ON o.position = CAST(floor(q.quantile::DECIMAL(9,4) * o.sales) AS BIGINT)"""
+)
+
+SUGGESTED_KEY_REPAIRS_SQL = (
+    _with(_BODY, _sales("exact"))
+    + """,
+known AS (
+  SELECT DISTINCT store_number, customer_number FROM portfolio
+  WHERE store_number IS NOT NULL AND customer_number IS NOT NULL
+),
+lost AS (
+  SELECT store_number, customer_number, COUNT(*) AS sale_lines FROM sales
+  ANTI JOIN known USING (store_number, customer_number) GROUP BY ALL
+),
+pairs AS (
+  SELECT l.*, k.store_number AS suggested_store_number, k.customer_number AS suggested_customer_number
+  FROM lost l JOIN known k ON l.store_number = k.store_number
+  WHERE levenshtein(l.customer_number, k.customer_number) = 1
+  UNION ALL
+  SELECT l.*, k.store_number, k.customer_number
+  FROM lost l JOIN known k ON l.customer_number = k.customer_number
+  WHERE levenshtein(l.store_number, k.store_number) = 1
+)
+SELECT store_number, customer_number, suggested_store_number, suggested_customer_number, sale_lines,
+       COUNT(*) OVER (PARTITION BY store_number, customer_number) AS suggestions
+FROM pairs"""
+)
+
+_DATE_TEXT = "trim(replace(p[4], '\"', ''))"
+_DATED = f"""
+dated AS (
+  SELECT s.*, CASE WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{8}}') AND NOT starts_with({_DATE_TEXT}, '0000')
+                   THEN CAST(try_strptime({_DATE_TEXT}, '%Y%m%d') AS DATE) END AS day
+  FROM sales s JOIN body USING (extract_file, line_no)
+)"""
+
+BOOKING_PERIOD_COVERAGE_SQL = (
+    _with(_BODY, _sales("exact"), _PASSED, _DATED)
+    + """ SELECT s.extract_file, c.extract_file AS covering_file, COUNT(*) AS sale_lines,
+  CAST(SUM(s.amount) AS DECIMAL(28,2)) AS total_amount
+  FROM dated s
+  LEFT JOIN (SELECT * FROM extract_files SEMI JOIN passed USING (extract_file)) c
+    ON s.day BETWEEN c.period_start AND c.period_end
+  GROUP BY 1, 2"""
+)
+
+CUSTOMER_ACTIVITY_SPELLS_SQL = (
+    _with(_BODY, _sales("exact"), _DATED)
+    + """,
+days AS (SELECT DISTINCT store_number, customer_number, day FROM dated WHERE day IS NOT NULL),
+starts AS (
+  SELECT *, COALESCE(day - LAG(day) OVER (PARTITION BY store_number, customer_number ORDER BY day) > 30, TRUE) AS starts
+  FROM days
+),
+spells AS (
+  SELECT *, COUNT(*) FILTER (WHERE starts) OVER (PARTITION BY store_number, customer_number ORDER BY day) AS spell FROM starts
+)
+SELECT store_number, customer_number, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS active_days
+FROM spells GROUP BY store_number, customer_number, spell"""
+)

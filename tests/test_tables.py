@@ -46,6 +46,10 @@ CASES = {
     "branch_label_variants": ref.BRANCH_LABEL_VARIANTS_SQL,
     "late_booking_lines": ref.LATE_BOOKING_LINES_SQL,
     "latest_period_medians": ref.LATEST_PERIOD_MEDIANS_SQL,
+    "exact_amount_quantiles": ref.EXACT_AMOUNT_QUANTILES_SQL,
+    "suggested_key_repairs": ref.SUGGESTED_KEY_REPAIRS_SQL,
+    "booking_period_coverage": ref.BOOKING_PERIOD_COVERAGE_SQL,
+    "customer_activity_spells": ref.CUSTOMER_ACTIVITY_SPELLS_SQL,
 }
 
 
