@@ -1,125 +1,200 @@
-"""Keep one of all similar lines in a corpus, with DataFrame functions alone.
-
-Lines get MinHash signatures: the least hashes of the character shingles that
-similarity is judged on. Neighbouring hashes of a signature form bands, and lines
-that share a band are candidates. Within a band all lines are first compared with
-a few of them, in rounds with other ones each time, and joined into components.
-Lines that share a band but are still in different components are then compared
-pair by pair. Of each component the first line in the corpus stays.
-
-Pairs that must differ too much by a count of bits are dropped before their texts
-are compared.
+"""Keep one of all similar lines in a corpus.
+
+Lines get MinHash signatures over their character shingles. The range of hashes is
+cut into bins, each with the least hash that falls into it, and neighbouring bins
+form bands. Short lines have too few shingles to fill bins; their bands are runs
+of neighbours among all their hashes in order. Lines that share a band are
+candidates.
+
+Within a band all lines are first compared with a few of them, in rounds with
+other ones each time, and joined into components. Lines that share a band but are
+still in different components are then compared pair by pair. Of each component
+the first line in the corpus stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeledger.llm.components import components
 from storeledger.llm.storage import stored
+from storeledger.llm.words import hash_words, join_hashes, mix, ranges, text_slices, window_hashes
 from storeledger.operators.sizing import broadcast_if_small
 
 # Similarity is judged on all shingles of 5 characters; a shorter line is one shingle.
 SHINGLE_LENGTH = 5
-SIGNATURE_HASHES = 16
-# Similar sets have three neighbouring hashes in common, but for those of 4 and 5 shingles, which may have only two.
-BAND_HASHES = 3
-FEW_SHINGLES = 5
+# Lines of at least so many shingles have bands of bins, those of at most so many have runs.
+# Both have some in common, as similar lines may differ in number by a fifth.
+BINS_FROM, RUNS_UP_TO = 64, 80
+BAND_COUNT, BAND_BINS = 16, 7
+# A band with fewer hashes says too little.
+FEWEST_HASHES = 4
+# Length of runs by the number of shingles, from and to. Similar lines have a run of that length
+# in common: at most a fifth of their hashes differ, and those cannot part all others.
+RUNS = ((1, 5, 2), (5, 19, 3), (16, RUNS_UP_TO, 4))
+# Text signed at once inside a task: its hashes should fit a processor's cache.
+SIGNED_BYTES = 256 << 10
 # Rounds in which the lines of a band are compared with a few of them.
-LEADER_ROUNDS = 3
-# Whether an odd number of a line's shingles falls on each of 256 bits.
-PARITIES = tuple(f"parity_{k}" for k in range(4))
-
-
-def _shingles(line: Column) -> Column:
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_LENGTH}}}))"), F.lit(1))
-    every = F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
-    return F.when(F.char_length(line) < SHINGLE_LENGTH, F.array(F.xxhash64(line))).otherwise(every)
-
-
-def _signature(line: Column) -> Column:
-    return F.slice(F.sort_array(_shingles(line)), 1, SIGNATURE_HASHES)
-
-
-def _bands(signature: Column) -> Column:
-    """Hashes of each three neighbours in a signature, in short ones also of each two; fewer hashes are one band."""
-
-    def runs(length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(signature) - length + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(signature, i, length)))
-
-    return F.when(F.size(signature) <= FEW_SHINGLES, F.array_union(runs(BAND_HASHES - 1), runs(BAND_HASHES))).otherwise(runs(BAND_HASHES))
-
-
-def _parity(k: int) -> Column:
-    bit = f"if((s & 192L) = {64 * k}L, shiftleft(1L, cast(s & 63L as int)), 0L)"
-    return F.expr(f"aggregate(shingles, 0L, (bits, s) -> bits ^ {bit})").alias(PARITIES[k])
-
-
-def _alike(percent: int) -> Column:
-    """Whether sizes and bits of two lines' sets, ``a`` and ``b``, allow the similarity.
-
-    At most a share of the sets' summed sizes may lie outside the intersection.
-    """
-    unlike = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES), F.lit(0))
-    least = F.greatest(unlike, F.abs(F.col("size_a") - F.col("size_b")))
-    return (100 + percent) * least <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+LEADER_ROUNDS = 2
+
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``(offsets, hashes)``: the shingles of every line in the order of its characters."""
+    lines = pa.concat_arrays([lines.cast(pa.large_string())])
+    codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+    counts = np.maximum(lengths - SHINGLE_LENGTH + 1, np.minimum(lengths, 1))
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    windows = window_hashes(codes, SHINGLE_LENGTH)
+    short = np.flatnonzero(lengths < SHINGLE_LENGTH)
+    places = ranges(starts, counts)
+    # The windows of short lines reach into the next one, or past the end; they are replaced.
+    hashes = windows[np.minimum(places, len(windows) - 1)] if len(windows) else np.zeros(len(places), np.uint64)
+    for length in range(1, SHINGLE_LENGTH):
+        some = short[lengths[short] == length]
+        if len(some):
+            hashes[offsets[some]] = window_hashes(codes, length)[starts[some]]
+    return offsets, hashes
+
+
+def _bin_bands(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(line, band)`` from the least hash of every bin."""
+    bins = BAND_COUNT * BAND_BINS
+    place = ((hashes >> np.uint64(32)) * np.uint64(bins)) >> np.uint64(32)
+    least = np.full(lines * bins, _NONE)
+    np.minimum.at(least, line * bins + place.astype(np.int64), hashes)
+    least = least.reshape(lines, BAND_COUNT, BAND_BINS)
+    bands = mix(np.full((lines, BAND_COUNT), np.uint64(BAND_BINS)))
+    for place in range(BAND_BINS):
+        bands = join_hashes(bands, least[:, :, place])
+    owner, band = np.nonzero((least != _NONE).sum(axis=2) >= FEWEST_HASHES)
+    return owner, bands[owner, band]
+
+
+def _run_bands(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(line, band)`` from runs of neighbours among the distinct hashes of every line."""
+    order = np.lexsort((hashes, line))
+    line, hashes = line[order], hashes[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
+    line, hashes = line[new], hashes[new]
+    offsets = np.searchsorted(line, np.arange(lines + 1))
+    sizes = np.diff(offsets)
+    owners, bands = [], []
+    for low, high, usual in RUNS:
+        for length in range(1, usual + 1):
+            # A line with fewer hashes than a run is one run.
+            some = np.flatnonzero((sizes >= low) & (sizes <= high) & (np.minimum(sizes, usual) == length))
+            if len(some):
+                counts = sizes[some] - length + 1
+                owners.append(np.repeat(some, counts))
+                bands.append(window_hashes(hashes, length)[ranges(offsets[some], counts)])
+    return (np.concatenate(owners), np.concatenate(bands)) if owners else (line, hashes)
+
+
+def line_bands(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``(line, band)``: hashes that similar lines have in common."""
+    offsets, hashes = line_shingles(lines)
+    counts = np.diff(offsets)
+    found = []
+    for chosen, bands in ((counts >= BINS_FROM, _bin_bands), (counts <= RUNS_UP_TO, _run_bands)):
+        some = np.flatnonzero(chosen)
+        owner, band = bands(np.repeat(np.arange(len(some)), counts[some]), hashes[ranges(offsets[some], counts[some])], len(some))
+        found.append((some[owner], band))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _lines(documents: DataFrame, detail: str) -> DataFrame:
+    """``id, place, key`` of every line that is not blank, and its ``line`` (lower-cased and trimmed) or its ``bands``."""
+    kind = {"line": "string", "bands": "array<bigint>"}[detail]
+    schema = T.StructType([documents.schema["id"], *T.StructType.fromDDL(f"place int, key bigint, {detail} {kind}")])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", SIGNED_BYTES):
+            parts = pc.split_pattern(batch.column("text").cast(pa.large_string()), "\n")
+            counts = pc.list_value_length(parts).to_numpy()
+            lines = pc.utf8_lower(pc.utf8_trim(parts.flatten(), " \t\r\f\v"))
+            kept = np.flatnonzero(pc.not_equal(lines, "").to_numpy(zero_copy_only=False))
+            lines = lines.take(pa.array(kept))
+            owner, place = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros(len(counts), np.int64), counts)
+            columns = [batch.column("id").take(pa.array(owner[kept])), pa.array(place[kept].astype(np.int32)), pa.array(hash_words(lines).view(np.int64))]
+            if detail == "bands":
+                line, bands = line_bands(lines)
+                order = np.argsort(line, kind="stable")
+                ends = np.searchsorted(line[order], np.arange(len(lines) + 1)).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[order].view(np.int64))))
+            else:
+                columns.append(lines.cast(pa.string()))
+            yield pa.record_batch(columns, names=schema.names)
+
+    return documents.select("id", "text").mapInArrow(split, schema)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``a, b, similar`` for ``pairs`` (``a, b``) of line keys."""
+    left, right = (texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "line_a", SIGNED_BYTES):
+            (at_a, a), (at_b, b) = (line_shingles(batch.column(f"line_{end}")) for end in ("a", "b"))
+            similar = []
+            for row in range(batch.num_rows):
+                one, other = np.unique(a[at_a[row] : at_a[row + 1]]), np.unique(b[at_b[row] : at_b[row + 1]])
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                similar.append(100 * shared >= percent * (len(one) + len(other) - shared))
+            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(similar)], names=["a", "b", "similar"])
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """``id, place, line, key``: every line that is not blank, lower-cased and trimmed."""
-    lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    lines = lines.select("id", "place", F.lower(F.btrim("raw", F.lit(" \t\r\f\v"))).alias("line")).where("line <> ''")
-    return lines.withColumn("key", F.xxhash64("line"))
+    return stored(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a bigint, b bigint, similar boolean"), "compared-lines")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) of line keys that reach the similarity."""
-    left, right = (texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
-    # The texts are joined and cut into shingles last, as the shingles take many times their room.
-    both = pairs.join(left, "a").join(right, "b")
-    cut = both.select("a", "b", *(_shingles(F.col(f"line_{end}")).alias(f"shingles_{end}") for end in ("a", "b")))
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    sizes = F.size("shingles_a") + F.size("shingles_b")
-    compared = cut.select("a", "b", shared.alias("shared"), sizes.alias("sizes"))
-    return stored(compared, "line-overlaps").where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """``band, key``: the lines of every band that holds several."""
+    rows = signed.select("key", F.explode("bands").alias("band"))
+    repeated = rows.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("band")
+    shared = stored(rows.join(repeated, "band", "left_semi").distinct(), "shared-bands")
+    # Bands that the same lines share lead to the same pairs, so one of them will do.
+    owners = shared.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("key").alias("who"))
+    needed = owners.groupBy("n", "who").agg(F.min("band").alias("band")).select("band")
+    return stored(shared.join(needed, "band", "left_semi"), "needed-bands")
 
 
-def _line_groups(lines: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+def _line_groups(documents: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """``key, component`` of all lines linked to others that share a band and reach the similarity."""
-    rows = distinct.select("key", F.explode(_bands(F.col("signature"))).alias("band"))
-    owners = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("key").alias("who")).where("n > 1")
-    # Bands that the same lines share lead to the same pairs, so one of them will do.
-    needed = stored(owners.groupBy("n", "who").agg(F.min("band").alias("band")).select("band"), "needed-bands")
-    shared = stored(rows.join(needed, "band", "left_semi"), "shared-bands")
-    members = shared.select("key").distinct()
-    texts = lines.select("key", "line").join(broadcast_if_small(members), "key", "left_semi")
-    texts = texts.groupBy("key").agg(F.first("line").alias("line")).withColumn("shingles", _shingles(F.col("line")))
-    texts = stored(texts.select("key", "line", F.size("shingles").alias("size"), *(_parity(k) for k in range(len(PARITIES)))), "line-texts")
-    facts = [texts.select(*(F.col(c).alias(f"{c}_{end}") for c in ("key", "size", *PARITIES))) for end in ("a", "b")]
-
-    links = None
-    found = shared.select("band", "key", F.col("key").alias("component"))
+    found = _shared_bands(signed).withColumn("component", F.col("key"))
+    members = _lines(documents, "line").join(broadcast_if_small(found.select("key").distinct()), "key", "left_semi")
+    texts = stored(members.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
+    compared = None
     for turn in range(LEADER_ROUNDS + 1):
-        ends = [by("key", F.xxhash64("key", F.lit(turn))) for by in (F.min_by, F.max_by)]
+        ends = [by(F.struct("key", "component"), F.xxhash64("key", F.lit(turn))) for by in (F.min_by, F.max_by)]
         open_bands = found.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*ends).alias("leaders"))
         open_bands = open_bands.where("low < high").select("band", "leaders")
         if turn < LEADER_ROUNDS:
-            led = found.join(open_bands, "band").select("key", F.explode("leaders").alias("other")).where("key <> other")
-            pairs = led.select(F.least("key", "other").alias("key_a"), F.greatest("key", "other").alias("key_b")).distinct()
-            pairs = pairs.join(facts[0], "key_a").join(facts[1], "key_b").where(_alike(percent))
+            others = open_bands.select("band", F.inline("leaders")).toDF("band", "other", "other_component")
         else:
-            left = found.join(open_bands, "band", "left_semi").withColumnRenamed("key", "key_a").join(facts[0], "key_a")
-            right = left.toDF(*(c[:-2] + "_b" if c.endswith("_a") else c for c in left.columns)).withColumnRenamed("component", "other")
-            pairs = left.join(right, "band").where((F.col("component") < F.col("other")) & _alike(percent))
-        pairs = stored(pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct(), "line-pairs")
-        pairs = pairs if links is None else pairs.join(links, ["a", "b"], "left_anti")
-        new = _linked(pairs, texts, percent)
-        links = new if links is None else links.union(new)
-        groups = stored(components(links).select(F.col("node").alias("key"), "component"), "line-groups")
-        found = shared.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("component"))
-    return groups
+            others = found.join(open_bands, "band", "left_semi").toDF("band", "other", "other_component")
+        pairs = found.join(others, "band").where("component <> other_component" if turn < LEADER_ROUNDS else "component < other_component")
+        pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        new = _similar(stored(pairs, "line-pairs"), texts, percent)
+        compared = new if compared is None else compared.union(new)
+        # Only components move: those that new links join become one.
+        label = found.select("key", "component").distinct()
+        links = new.where("similar").join(label.toDF("a", "component_a"), "a").join(label.toDF("b", "component_b"), "b")
+        merged = components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+        moved = found.join(merged.toDF("component", "joined"), "component", "left")
+        found = stored(moved.select("band", "key", F.coalesce("joined", "component").alias("component")), "line-components")
+    return found.select("key", "component").distinct()
 
 
 def without_similar_lines(
@@ -134,26 +209,26 @@ def without_similar_lines(
     and within a document the first from the top. Blank lines stay.
 
     Returns one row per document row: ``id_col``, ``n_lines``, ``n_removed``,
-    ``text`` and the ``carried`` columns as they were. A null text has no lines and stays null; an empty one has one,
-    blank. Documents should have distinct ids: rows that share an id lose the
-    same places, and rows without an id keep all their lines.
+    ``text`` and the ``carried`` columns as they were. A null text has no lines
+    and stays null; an empty one has one, blank. Documents should have distinct
+    ids: rows that share an id lose the same places, so repeated rows lose what
+    one of them would, and rows without an id keep all their lines.
 
     At 80 per cent and above the signatures find all similar pairs of short lines,
-    nearly all pairs of long lines at the threshold and practically all well above.
+    over 95 in 100 pairs of long lines at the threshold and practically all well
+    above.
     """
     rest = F.struct(*carried) if carried else F.lit(None)
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), rest.alias("rest"))
-    lines = _lines(docs.where("id is not null and text is not null"))
-    signed = lines.select("key", "id", "place", _signature(F.col("line")).alias("signature"))
-    found = signed.groupBy("key").agg(
-        F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")
-    )
-    distinct = stored(found, "lines")
-    groups = _line_groups(lines, distinct, percent)
-    named = distinct.select("key", "first", "copies").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("members")).where("members > 1")
-    repeated = stored(named.join(kept, "component").select("key", "kept"), "repeated-lines")
-    extra = lines.select("id", "place", "key").join(repeated, "key").where(F.struct("id", "place") != F.col("kept"))
+    known = docs.where("id is not null and text is not null")
+    signed = stored(_lines(known, "bands"), "signed-lines")
+    groups = _line_groups(known, signed, percent)
+    places = signed.select("key", "id", "place")
+    copied = places.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("key")
+    named = copied.join(groups, "key", "full").select("key", F.coalesce("component", "key").alias("component"))
+    found = stored(places.join(broadcast_if_small(stored(named, "line-groups")), "key"), "repeated-lines").select("component", F.struct("id", "place").alias("at"))
+    kept = found.groupBy("component").agg(F.min("at").alias("kept"))
+    extra = found.join(kept, "component").where("at <> kept").select("at.id", "at.place")
     removed = stored(extra.groupBy("id").agg(F.collect_set("place").alias("removed")), "removed-lines")
 
     parts = F.split("text", "\n")

@@ -20,7 +20,7 @@ from storeledger.llm.binary_search import nearest_codes
 from storeledger.llm.components import components
 from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.html_text import extract_main_text, main_text
-from storeledger.llm.line_dedup import without_similar_lines
+from storeledger.llm.line_dedup import line_bands, line_shingles, without_similar_lines
 from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.quality import fit_quality_model, quality_scorer
 from storeledger.llm.queries import nearest_embeddings
@@ -145,7 +145,7 @@ def test_benchmark_hits_match_brute_force(spark, documents, block_bytes):
 
 def test_similar_lines_leave_the_first(spark):
     long = "The quick brown fox jumps over the lazy dog and then runs far away"
-    rows = [(3, f"{long}!\nonly here"), (1, f"{long}\n\nshort"), (2, f"  {long.upper()}\nshort\na a"), (4, None), (5, ""), (None, long), (6, "x\nx\ny")]
+    rows = [(3, f"{long}!\nonly here"), (1, f"{long}\n\nshort"), (2, f"  {long.upper()}\nshort\na a"), (4, None), (5, ""), (None, long), (6, "x\nx\ny"), (6, "x\nx\ny")]
     result = without_similar_lines(spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'k' as line"), carried=("line",)).collect()
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text, r.line) for r in result} == {
         1: (3, 0, f"{long}\n\nshort", "k"), 2: (3, 2, "a a", "k"), 3: (2, 1, "only here", "k"), 4: (0, 0, None, "k"),
@@ -172,6 +172,48 @@ def test_similar_short_lines_meet(spark):
     assert_similar_lines_go(spark, [x for line in lines for x in (line, f"{line}.")], 80)
 
 
+def edited_pairs(length: int, count: int, rng: random.Random) -> list[tuple[str, str]]:
+    """Lines of about ``length`` characters with copies that are barely similar enough."""
+    pairs = []
+    while len(pairs) < count:
+        line = "".join(rng.choice("abcdefghij éя") for _ in range(rng.randrange(length * 3 // 4, length + 1)))
+        copy = line
+        for _ in range(1000):
+            at = rng.randrange(len(copy) + 1)
+            further = copy[:at] + rng.choice(["", "x", "yz"]) + copy[at + rng.randrange(2) :]
+            a, b = ({x[k : k + 5] for k in range(max(len(x) - 4, 1))} for x in (line, further))
+            if len(a & b) < 0.8 * len(a | b):
+                break
+            copy = further
+        if copy != line:
+            pairs.append((line, copy))
+    return pairs
+
+
+@pytest.mark.parametrize("length", [12, 25, 60, 84, 100, 160, 400, 1500])
+def test_barely_similar_lines_share_a_band(length):
+    pairs = edited_pairs(length, 300, random.Random(length))
+    line, band = line_bands(pa.array([x for pair in pairs for x in pair]))
+    bands = defaultdict(set)
+    for i, b in zip(line.tolist(), band.tolist()):
+        bands[i].add(b)
+    assert sum(bool(bands[i] & bands[i + 1]) for i in range(0, 600, 2)) >= 0.95 * 300
+    # Lines that have next to nothing in common rarely meet.
+    assert sum(bool(bands[i] & bands[i + 2]) for i in range(0, 598, 2)) <= 2
+
+
+def test_line_shingles_are_those_of_each_line():
+    lines = ["", "a", "ab", "abcd", "abcde", "xabcdef", "é" * 7, "ab", "日本語日本語日"]
+    offsets, hashes = line_shingles(pa.array(lines))
+    named = defaultdict(set)
+    for line, start, end in zip(lines, offsets, offsets[1:]):
+        shingles = [line[k : k + 5] for k in range(max(len(line) - 4, min(len(line), 1)))]
+        assert len(shingles) == end - start
+        for shingle, value in zip(shingles, hashes[start:end].tolist()):
+            named[shingle].add(value)
+    assert all(len(values) == 1 for values in named.values()) and len({v for values in named.values() for v in values}) == len(named)
+
+
 def test_web_archive_round_trip(spark, scratch_dir):
     text = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 10
     pages = [(5, "http://a/ b\r\nX: y", text), (2, "http://c", text), (9, None, text), (3, "u", "small"), (4, "u", "small"), (6, "v", None), (None, "n", text)]
