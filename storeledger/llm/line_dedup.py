@@ -33,18 +33,31 @@ SHINGLE_LENGTH = 5
 # Lines of at least so many shingles have bands of bins, those of at most so many have runs.
 # Both have some in common, as similar lines may differ in number by a fifth.
 BINS_FROM, RUNS_UP_TO = 64, 80
-BAND_COUNT, BAND_BINS = 16, 7
+BAND_COUNT, BAND_BINS = 12, 6
 # A band with fewer hashes says too little.
 FEWEST_HASHES = 4
-# Length of runs by the number of shingles, from and to. Similar lines have a run of that length
-# in common: at most a fifth of their hashes differ, and those cannot part all others.
-RUNS = ((1, 5, 2), (5, 19, 3), (16, RUNS_UP_TO, 4))
+# By the number of shingles, from and to: the length of runs, and which share of them counts (one in
+# so many). Similar lines have a run of that length in common: at most a fifth of their hashes differ,
+# and those cannot part all others. Longer lines have several such runs.
+RUNS = ((1, 5, 2, 1), (5, 19, 3, 1), (16, 40, 4, 1), (33, RUNS_UP_TO, 4, 3))
 # Text signed at once inside a task: its hashes should fit a processor's cache.
 SIGNED_BYTES = 256 << 10
 # Rounds in which the lines of a band are compared with a few of them.
 LEADER_ROUNDS = 2
 
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+# An odd number with bits all over, so that different strings practically never have the same sum.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _windows(codes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` characters from each one on."""
+    count = max(len(codes) - length + 1, 0)
+    total = np.full(count, np.uint64(length))
+    for place in range(length):
+        total *= _FACTOR
+        total += codes[place : place + count]
+    return mix(total)
 
 
 def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +68,7 @@ def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.cumsum(lengths) - lengths
     counts = np.maximum(lengths - SHINGLE_LENGTH + 1, np.minimum(lengths, 1))
     offsets = np.concatenate([[0], np.cumsum(counts)])
-    windows = window_hashes(codes, SHINGLE_LENGTH)
+    windows = _windows(codes, SHINGLE_LENGTH)
     short = np.flatnonzero(lengths < SHINGLE_LENGTH)
     places = ranges(starts, counts)
     # The windows of short lines reach into the next one, or past the end; they are replaced.
@@ -63,7 +76,7 @@ def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for length in range(1, SHINGLE_LENGTH):
         some = short[lengths[short] == length]
         if len(some):
-            hashes[offsets[some]] = window_hashes(codes, length)[starts[some]]
+            hashes[offsets[some]] = _windows(codes, length)[starts[some]]
     return offsets, hashes
 
 
@@ -91,14 +104,16 @@ def _run_bands(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.nda
     offsets = np.searchsorted(line, np.arange(lines + 1))
     sizes = np.diff(offsets)
     owners, bands = [], []
-    for low, high, usual in RUNS:
+    for low, high, usual, one_in in RUNS:
         for length in range(1, usual + 1):
             # A line with fewer hashes than a run is one run.
             some = np.flatnonzero((sizes >= low) & (sizes <= high) & (np.minimum(sizes, usual) == length))
             if len(some):
                 counts = sizes[some] - length + 1
-                owners.append(np.repeat(some, counts))
-                bands.append(window_hashes(hashes, length)[ranges(offsets[some], counts)])
+                found = window_hashes(hashes, length)[ranges(offsets[some], counts)]
+                chosen = found % np.uint64(one_in) == 0
+                owners.append(np.repeat(some, counts)[chosen])
+                bands.append(found[chosen])
     return (np.concatenate(owners), np.concatenate(bands)) if owners else (line, hashes)
 
 
@@ -161,6 +176,7 @@ def _shared_bands(signed: DataFrame) -> DataFrame:
     """``band, key``: the lines of every band that holds several."""
     rows = signed.select("key", F.explode("bands").alias("band"))
     repeated = rows.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("band")
+    repeated = broadcast_if_small(stored(repeated, "repeated-bands"))
     shared = stored(rows.join(repeated, "band", "left_semi").distinct(), "shared-bands")
     # Bands that the same lines share lead to the same pairs, so one of them will do.
     owners = shared.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("key").alias("who"))

@@ -4,8 +4,8 @@ Shingles have one global order, that of their hashes. The order is cut into
 fragments, so every document is cut into parts that only meet parts of the same
 fragment.
 
-Candidates: two similar documents differ in few shingles, so with one fragment
-more than they can have differences, at least one part is equal in both.
+Candidates: two similar documents differ in few shingles, so with more fragments
+than they can have differences, at least one part is equal in both.
 Documents that share an equal part are compared with two of them, not all with
 each other, and joined into components. Only documents that share a part but
 are still in different components are then compared pair by pair.
@@ -34,6 +34,8 @@ from storeledger.operators.sizing import broadcast_if_small
 WORDS = byte_table(bytes(b for b in range(128) if b != 32 and not 9 <= b <= 13), lower=True)
 # Fragments in which the overlap of a pair is counted.
 FRAGMENTS = 8
+# One more fragment for every so many.
+SPARE_FRAGMENTS = 16
 # Bits of the rows that rule out unlike pairs, and documents whose rows are made at once.
 PARITY_BITS = 1024
 BLOCK = 4_000
@@ -82,18 +84,25 @@ def _parts(offsets: np.ndarray, grams: np.ndarray, percent: int) -> tuple[np.nda
     """``(text, part)``: a hash of each text's part in every fragment.
 
     Sets are compared within their size class and with the one above. The number
-    of fragments follows from the largest sets of that class: one more than the
-    differences that similar sets can have, and another to make up for a
-    fragment in which neither has a shingle.
+    of fragments follows from the largest sets of that class: more than the
+    differences that similar sets can have, so some fragment is equal in both.
+
+    That one may be empty in both, but only if the differences reach all others:
+    then neither set fills more fragments than there can be differences. Such
+    sets, which are rare, also give the first of their shingles in the global
+    order as parts, so many that similar sets have one of them in common.
     """
     bounds = _size_classes(percent)
     sizes = np.diff(offsets)
     own = np.searchsorted(bounds, sizes, side="right")
     owner = np.repeat(np.arange(len(sizes)), sizes)
+    # A set's least overlap with a similar one is percent of its own size, rounded up.
+    leading = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
     texts, parts = [], []
     for group in (own, own + 1):
         most = 2 * (bounds[np.minimum(group, len(bounds) - 1)] - 1) * (100 - percent) // (100 + percent)
-        fragments = np.where(most == 0, 1, most + 2)
+        # The spare fragments make up for empty ones.
+        fragments = np.where(most == 0, 1, most + 2 + most // SPARE_FRAGMENTS)
         place = _fragment(grams, fragments[owner])
         first = np.ones(len(grams), bool)
         first[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1])
@@ -102,6 +111,9 @@ def _parts(offsets: np.ndarray, grams: np.ndarray, percent: int) -> tuple[np.nda
             label = mix((group[owner[starts]].astype(np.uint64) << np.uint64(40)) + place[starts])
             texts.append(owner[starts])
             parts.append(mix(np.add.reduceat(mix(grams), starts) + label))
+            few = np.flatnonzero((np.bincount(owner[starts], minlength=len(sizes)) <= most) & (sizes > 0))
+            texts.append(np.repeat(few, leading[few]))
+            parts.append(mix(grams[ranges(offsets[few], leading[few])] ^ mix(group[texts[-1]].astype(np.uint64))))
     return (np.concatenate(texts), np.concatenate(parts)) if texts else (owner, grams)
 
 
