@@ -198,6 +198,19 @@ def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
     return linked.select("a", "b").union(pairs.where("equal").select("a", "b"))
 
 
+def _remaining_pairs(found: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: documents that share a part, are in different components and may be similar.
+
+    Such documents often share many parts; each pair is made in the first of them only.
+    """
+    listed = found.groupBy("id").agg(F.collect_set("part").alias("parts"))
+    left = found.join(listed.join(members, "id"), "id").select("part", "component", *(F.col(c).alias(f"{c}_a") for c in (*SET_COLUMNS, "parts")))
+    right = left.select(F.col("part").alias("same"), F.col("component").alias("other"), *(F.col(f"{c}_a").alias(f"{c}_b") for c in (*SET_COLUMNS, "parts")))
+    first = F.array_min(F.array_intersect("parts_a", "parts_b")) == F.col("part")
+    met = (F.col("part") == F.col("same")) & (F.col("component") < F.col("other")) & _alike(percent) & first
+    return left.join(right, met).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def near_duplicate_components(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -220,6 +233,7 @@ def near_duplicate_components(
     rows = sets.where("id is not null").select("id", F.explode("parts").alias("part"))
     who = F.xxhash64("id")
     repeated = rows.groupBy("part").agg(F.min(who).alias("low"), F.max(who).alias("high")).where("low < high").select("part")
+    repeated = broadcast_if_small(stored(repeated, "repeated-parts"))
     # Rows that share an id own a part once. Dealing by both columns spreads the parts that very many documents share.
     shared = stored(rows.join(repeated, "part", "left_semi").repartition("part", "id").distinct(), "shared-parts")
     # Parts that the same documents share lead to the same pairs, so one of them will do.
@@ -228,9 +242,10 @@ def near_duplicate_components(
     shared = stored(shared.join(needed, "part", "left_semi"), "needed-parts")
 
     members = sets.where("id is not null").drop("parts").dropDuplicates(["id"])
-    links = None
+    links = label = None
     found = shared.select("part", "id", F.col("id").alias("component"))
-    for turn in range(LEADER_ROUNDS + 1):
+    turn = 0
+    while turn <= LEADER_ROUNDS:
         open_parts = found.groupBy("part").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
@@ -241,14 +256,15 @@ def near_duplicate_components(
             led = found.join(open_parts, "part").select("id", "component", F.explode("leaders").alias("leader"))
             pairs = led.where("component <> leader.component").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
         else:
-            left = found.join(open_parts, "part", "left_semi").join(members, "id").select("part", "component", *(F.col(c).alias(f"{c}_a") for c in SET_COLUMNS))
-            right = left.select("part", F.col("component").alias("other"), *(F.col(f"{c}_a").alias(f"{c}_b") for c in SET_COLUMNS))
-            pairs = left.join(right, "part").where((F.col("component") < F.col("other")) & _alike(percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+            pairs = _remaining_pairs(found.join(open_parts, "part", "left_semi"), members, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_similar(pairs, members, known, size, percent), "links")
-        links = new if links is None else links.union(new)
-        joined = stored(components(links), "linked")
-        label = joined.select(F.col("node").alias("id"), "component")
-        found = shared.join(label, "id", "left").select("part", "id", F.coalesce("component", "id").alias("component"))
+        linked = not new.isEmpty()
+        if linked or links is None:
+            links = new if links is None else links.union(new)
+            label = stored(components(links), "linked").select(F.col("node").alias("id"), "component")
+            found = shared.join(label, "id", "left").select("part", "id", F.coalesce("component", "id").alias("component"))
+        # When other leaders link nothing more, only the comparison of all that is left can.
+        turn = turn + 1 if linked or turn == LEADER_ROUNDS else LEADER_ROUNDS
     result = sets.join(label, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return result.withColumnRenamed("id", id_col)

@@ -172,6 +172,20 @@ def test_similar_short_lines_meet(spark):
     assert_similar_lines_go(spark, [x for line in lines for x in (line, f"{line}.")], 80)
 
 
+def test_short_near_copies_are_all_linked(spark):
+    """Texts whose few shingles may leave fragments empty, and one pair in which all equal fragments are."""
+    text = "w750780 w219156 w315269 w391471 w126492 w811311 w174909 w264 w241892 w960645 w387238 w330853"
+    texts = [text, text.rsplit(" ", 1)[0]]
+    rng = random.Random(5)
+    for _ in range(400):
+        line = [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(11, 40))]
+        texts += [" ".join(line), " ".join(line[1:]), " ".join([*line, "end"])]
+    sets = [{tuple(t.split()[k : k + 3]) for k in range(len(t.split()) - 2)} for t in texts]
+    near = [(a, b) for a in range(len(sets)) for b in range(a + 1, min(a + 3, len(sets))) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    rows = near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), size=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in rows} == least_linked(list(range(len(texts))), near)
+
+
 def edited_pairs(length: int, count: int, rng: random.Random) -> list[tuple[str, str]]:
     """Lines of about ``length`` characters with copies that are barely similar enough."""
     pairs = []
