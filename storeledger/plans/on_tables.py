@@ -256,5 +256,9 @@ def snapshot_movements(spark: SparkSession, folder: str) -> DataFrame:
     return snap.snapshot_movements(status, files, _totals(spark, folder))
 
 
+def snapshot_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.snapshot_line_changes(_lines(spark, folder), tables.extract_files(spark, folder))
+
+
 def sales_match_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return snap.sales_match_reconciliation(_lines(spark, folder), _mapping(spark, folder))

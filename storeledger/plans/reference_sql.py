@@ -442,3 +442,22 @@ spells AS (
 SELECT store_number, customer_number, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS active_days
 FROM spells GROUP BY store_number, customer_number, spell"""
 )
+
+SNAPSHOT_LINE_CHANGES_SQL = (
+    _with(_BODY, _sales("exact"), _PASSED)
+    + """,
+snapshots AS (
+  SELECT period_start, extract_file,
+         LAG(extract_file) OVER (PARTITION BY period_start
+                                 ORDER BY period_end NULLS FIRST, created_at NULLS FIRST, extract_file) AS previous_file
+  FROM extract_files SEMI JOIN passed USING (extract_file) WHERE period_start IS NOT NULL
+),
+counted AS (
+  SELECT s.*, b.line, 0 AS previous_copies, 1 AS copies FROM snapshots s JOIN body b ON b.extract_file = s.extract_file
+  UNION ALL
+  SELECT s.*, b.line, 1, 0 FROM snapshots s JOIN body b ON b.extract_file = s.previous_file
+)
+SELECT period_start, extract_file, previous_file, line,
+       CAST(SUM(previous_copies) AS BIGINT) AS previous_copies, CAST(SUM(copies) AS BIGINT) AS copies
+FROM counted GROUP BY ALL HAVING SUM(previous_copies) <> SUM(copies)"""
+)

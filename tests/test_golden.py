@@ -150,3 +150,15 @@ def test_latest_snapshot_stands_for_its_period(spark):
     got = sorted((r.period_start.month, r.extract_file) for r in sp.latest_period_medians(medians, files).collect())
     # The failed file has no median row, so the latest snapshot with one wins.
     assert got == [(2, "feb_full.csv"), (3, "mar.csv")]
+
+
+def test_group_count_of_files_without_sales_or_matches(spark):
+    lines = make_lines(spark, {
+        "copies": [GOLDEN_HEADER] * 3,
+        "unmatched": [GOLDEN_HEADER, sale_line("99", "1", "1.00")],
+        "groups": [GOLDEN_HEADER, sale_line("30", "3", "1.00"), sale_line("30", "3", "2.00"), sale_line("20", "2", "3.00")],
+        "bad": [GOLDEN_HEADER, sale_line("30", "3", "1.00"), "short"],
+    })
+    counts = sp.group_count_from_lines(lines, sp.branch_mapping(make_portfolio(spark, GOLDEN_PORTFOLIO)))
+    # Store 3 has one group, without a branch; customer 20 of store 2 belongs to two.
+    assert {tuple(r) for r in counts.collect()} == {("copies", 0), ("unmatched", 0), ("groups", 3)}

@@ -108,3 +108,17 @@ def test_late_bookings_and_float_drift(spark):
     mapping = spark.createDataFrame([("7", "1", None)], "store_number string, customer_number string, branch string")
     drift = diagnostics.float32_drift_from_lines(lines, mapping).collect()
     assert [(r.exact_total, r.drift) for r in drift] == [(D("20.49"), D("-2.28881836E-7"))]
+
+
+def test_line_changes_give_back_every_snapshot(spark):
+    jan = date(2025, 1, 1)
+    a, b, c = (full_line("20250105", "1", "1", amount) for amount in ("1", "2", "3"))
+    contents = {
+        "s1": [HEADER, a, a, b], "s2": [HEADER, b, a, c], "s3": [HEADER, c, b, a], "s4": [HEADER, HEADER], "bad": [HEADER, a, "short"], "undated": [HEADER, a],
+    }
+    files = files_table(spark, [(n, None if n == "undated" else jan, date(2025, 1, 9 + i), None, None) for i, n in enumerate(contents)])
+    found = {tuple(r)[1:] for r in snapshots.snapshot_line_changes(make_lines(spark, contents), files).collect()}
+    assert found == {
+        ("s1", None, a, 0, 2), ("s1", None, b, 0, 1), ("s2", "s1", a, 2, 1), ("s2", "s1", c, 0, 1),
+        ("s4", "s3", a, 1, 0), ("s4", "s3", b, 1, 0), ("s4", "s3", c, 1, 0),
+    }

@@ -50,6 +50,7 @@ CASES = {
     "suggested_key_repairs": ref.SUGGESTED_KEY_REPAIRS_SQL,
     "booking_period_coverage": ref.BOOKING_PERIOD_COVERAGE_SQL,
     "customer_activity_spells": ref.CUSTOMER_ACTIVITY_SPELLS_SQL,
+    "snapshot_line_changes": ref.SNAPSHOT_LINE_CHANGES_SQL,
 }
 
 
