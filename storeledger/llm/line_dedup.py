@@ -190,8 +190,7 @@ def _line_groups(documents: DataFrame, signed: DataFrame, percent: int) -> DataF
     members = _lines(documents, "line").join(broadcast_if_small(found.select("key").distinct()), "key", "left_semi")
     texts = stored(members.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
     compared = None
-    turn = 0
-    while turn <= LEADER_ROUNDS:
+    for turn in range(LEADER_ROUNDS + 1):
         ends = [by(F.struct("key", "component"), F.xxhash64("key", F.lit(turn))) for by in (F.min_by, F.max_by)]
         open_bands = found.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*ends).alias("leaders"))
         open_bands = open_bands.where("low < high").select("band", "leaders")
@@ -206,16 +205,13 @@ def _line_groups(documents: DataFrame, signed: DataFrame, percent: int) -> DataF
         new = _similar(pairs, texts, percent)
         compared = new if compared is None else compared.union(new)
         similar = new.where("similar")
-        linked = not similar.isEmpty()
-        if linked:
+        if not similar.isEmpty():
             # Only components move: those that new links join become one.
             label = found.select("key", "component").distinct()
             links = similar.join(label.toDF("a", "component_a"), "a").join(label.toDF("b", "component_b"), "b")
             merged = components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
             moved = found.join(merged.toDF("component", "joined"), "component", "left")
             found = stored(moved.select("band", "key", F.coalesce("joined", "component").alias("component")), "line-components")
-        # When other leaders link nothing more, only the comparison of all that is left can.
-        turn = turn + 1 if linked or turn == LEADER_ROUNDS else LEADER_ROUNDS
     return found.select("key", "component").distinct()
 
 

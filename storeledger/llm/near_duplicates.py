@@ -199,16 +199,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
 
 
 def _remaining_pairs(found: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: documents that share a part, are in different components and may be similar.
-
-    Such documents often share many parts; each pair is made in the first of them only.
-    """
-    listed = found.groupBy("id").agg(F.collect_set("part").alias("parts"))
-    left = found.join(listed.join(members, "id"), "id").select("part", "component", *(F.col(c).alias(f"{c}_a") for c in (*SET_COLUMNS, "parts")))
-    right = left.select(F.col("part").alias("same"), F.col("component").alias("other"), *(F.col(f"{c}_a").alias(f"{c}_b") for c in (*SET_COLUMNS, "parts")))
-    first = F.array_min(F.array_intersect("parts_a", "parts_b")) == F.col("part")
-    met = (F.col("part") == F.col("same")) & (F.col("component") < F.col("other")) & _alike(percent) & first
-    return left.join(right, met).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    """``a, b``: documents that share a part, are in different components and may be similar by their bits."""
+    left = found.join(members, "id").select("part", "component", *(F.col(c).alias(f"{c}_a") for c in SET_COLUMNS))
+    right = left.select("part", F.col("component").alias("other"), *(F.col(f"{c}_a").alias(f"{c}_b") for c in SET_COLUMNS))
+    return left.join(right, "part").where((F.col("component") < F.col("other")) & _alike(percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def near_duplicate_components(
@@ -244,8 +238,7 @@ def near_duplicate_components(
     members = sets.where("id is not null").drop("parts").dropDuplicates(["id"])
     links = label = None
     found = shared.select("part", "id", F.col("id").alias("component"))
-    turn = 0
-    while turn <= LEADER_ROUNDS:
+    for turn in range(LEADER_ROUNDS + 1):
         open_parts = found.groupBy("part").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
@@ -259,12 +252,9 @@ def near_duplicate_components(
             pairs = _remaining_pairs(found.join(open_parts, "part", "left_semi"), members, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_similar(pairs, members, known, size, percent), "links")
-        linked = not new.isEmpty()
-        if linked or links is None:
+        if links is None or not new.isEmpty():
             links = new if links is None else links.union(new)
             label = stored(components(links), "linked").select(F.col("node").alias("id"), "component")
             found = shared.join(label, "id", "left").select("part", "id", F.coalesce("component", "id").alias("component"))
-        # When other leaders link nothing more, only the comparison of all that is left can.
-        turn = turn + 1 if linked or turn == LEADER_ROUNDS else LEADER_ROUNDS
     result = sets.join(label, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return result.withColumnRenamed("id", id_col)

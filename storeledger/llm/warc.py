@@ -11,11 +11,16 @@ from __future__ import annotations
 import gzip
 import hashlib
 from collections.abc import Iterator
+from io import BytesIO
+from itertools import batched
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Records handed to Spark at once.
+BATCH_RECORDS = 100
 CRLF = "\r\n"
 RECORD_URN = "urn:x-capture:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -115,24 +120,30 @@ def _name(urn: str | None) -> str | None:
     return urn[len(RECORD_URN) + 1 : -1] or None if urn else None
 
 
-def _parse(data: bytes, with_payload: bool) -> Iterator[tuple]:
-    """The records of one unpacked archive."""
-    start = 0
-    while start < len(data):
-        end = data.index(b"\r\n\r\n", start) + 4
-        warc = _fields(data[start : end - 4])
-        start = end + int(warc["content-length"])
-        body = data.index(b"\r\n\r\n", end) + 4
-        http = _fields(data[end : body - 4])
+def _headers(archive: IO[bytes]) -> bytes:
+    """Bytes up to and with the next empty line, or the archive's end."""
+    lines = []
+    for line in archive:
+        lines.append(line)
+        if line == b"\r\n":
+            break
+    return b"".join(lines)
+
+
+def _records(archive: IO[bytes], with_payload: bool) -> Iterator[tuple]:
+    """The records of an archive, unpacked one after another."""
+    while archive.peek(1):
+        warc = _fields(_headers(archive))
+        headers = _headers(archive)
+        http, content = _fields(headers), archive.read(int(warc["content-length"]) - len(headers))
+        archive.read(4)
         if warc["warc-type"] == "revisit":
             size, digest, payload = int(http["content-length"]), warc["warc-payload-digest"].split(":")[1], None
         else:
-            content = data[body:start]
             size, digest, payload = len(content), hashlib.sha256(content).hexdigest(), content.decode() if with_payload else None
         yield (
             _name(warc["warc-record-id"]), warc["warc-type"], warc.get("warc-target-uri"), _name(warc.get("warc-refers-to")), size, digest, payload
         )
-        start += 4
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -143,15 +154,17 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     ``payload_digest`` (SHA-256 in lower-case hex) and ``payload``. Size and
     digest of a response are taken from its payload as read, those of a revisit
     from its headers. A revisit's payload is null, as are all without
-    ``with_payload``.
+    ``with_payload``. Archives without records, as an empty table leaves them,
+    give no rows.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(_parse(gzip.decompress(content.as_py()), with_payload))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                yield pa.record_batch(columns, names=names)
+                with gzip.open(BytesIO(content.as_py())) as archive:
+                    for rows in batched(_records(archive, with_payload), BATCH_RECORDS):
+                        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                        yield pa.record_batch(columns, names=names)
 
     names = [c.split()[0] for c in RECORDS.split(", ")]
     types = [pa.int64() if c.endswith("bigint") else pa.string() for c in RECORDS.split(", ")]

@@ -242,6 +242,11 @@ def test_web_archive_round_trip(spark, scratch_dir):
         assert row.payload == (None if revisit else payload.decode())
 
 
+def test_web_archive_of_no_pages(spark, scratch_dir):
+    write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch_dir}/warc")
+    assert read_archives(spark, f"{scratch_dir}/warc").collect() == []
+
+
 PAGE = """<html><head><title>T</title><body class="has-sidebar"><header><h1>Site</h1></header><div class="menu"><a href=a>Home</a></div>
 <div id=content><h2>Head  line</h2><p>One, two; three. <a href="x">link</a> goes on &amp; on.<p>Short.<ul><li>item a<li>item b</ul></div>
 <div class="comments"><p>Nice, post. Really. good</p></div><div class="cookie-notice">We use cookies.</div><form>Search</form><footer>&copy;</footer>"""
