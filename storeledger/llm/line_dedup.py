@@ -8,8 +8,9 @@ candidates.
 
 Within a band all lines are first compared with a few of them, in rounds with
 other ones each time, and joined into components. Lines that share a band but are
-still in different components are then compared pair by pair. Of each component
-the first line in the corpus stays.
+still in different components are then compared pair by pair. Pairs that must
+differ too much by a count of bits are never compared. Of each component the first
+line in the corpus stays.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.llm.components import components
+from storeledger.llm.set_pairs import PARITY_WORDS, may_be_similar, parities, remaining_pairs
 from storeledger.llm.storage import stored
 from storeledger.llm.words import hash_words, join_hashes, mix, ranges, text_slices, window_hashes
 from storeledger.operators.sizing import broadcast_if_small
@@ -94,14 +96,18 @@ def _bin_bands(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.nda
     return owner, bands[owner, band]
 
 
-def _run_bands(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(line, band)`` from runs of neighbours among the distinct hashes of every line."""
+def _distinct(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(offsets, hashes)``: the distinct hashes of every line in order."""
     order = np.lexsort((hashes, line))
     line, hashes = line[order], hashes[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
-    line, hashes = line[new], hashes[new]
-    offsets = np.searchsorted(line, np.arange(lines + 1))
+    return np.searchsorted(line[new], np.arange(lines + 1)), hashes[new]
+
+
+def _run_bands(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(line, band)`` from runs of neighbours among the distinct hashes of every line."""
+    offsets, hashes = _distinct(line, hashes, lines)
     sizes = np.diff(offsets)
     owners, bands = [], []
     for low, high, usual, one_in in RUNS:
@@ -114,7 +120,7 @@ def _run_bands(line: np.ndarray, hashes: np.ndarray, lines: int) -> tuple[np.nda
                 chosen = found % np.uint64(one_in) == 0
                 owners.append(np.repeat(some, counts)[chosen])
                 bands.append(found[chosen])
-    return (np.concatenate(owners), np.concatenate(bands)) if owners else (line, hashes)
+    return (np.concatenate(owners), np.concatenate(bands)) if owners else (np.repeat(np.arange(lines), sizes), hashes)
 
 
 def line_bands(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +161,27 @@ def _lines(documents: DataFrame, detail: str) -> DataFrame:
     return documents.select("id", "text").mapInArrow(split, schema)
 
 
+def _marked(texts: DataFrame) -> DataFrame:
+    """``key, line`` with ``n_shingles``, the number of distinct ones, and ``parity``, the bits that rule out unlike lines."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "line", SIGNED_BYTES):
+            offsets, hashes = line_shingles(batch.column("line"))
+            offsets, hashes = _distinct(np.repeat(np.arange(batch.num_rows), np.diff(offsets)), hashes, batch.num_rows)
+            ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * PARITY_WORDS)
+            bits = pa.ListArray.from_arrays(ends, pa.array(parities(offsets, hashes)))
+            yield pa.record_batch([*batch.columns, pa.array(np.diff(offsets)), bits], names=["key", "line", "n_shingles", "parity"])
+
+    return texts.select("key", "line").mapInArrow(mark, "key bigint, line string, n_shingles bigint, parity array<bigint>")
+
+
+def _plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that may be similar by their bits."""
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("key").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "parity"))), end)
+    return pairs.where(may_be_similar(percent)).select("a", "b")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``a, b, similar`` for ``pairs`` (``a, b``) of line keys."""
     left, right = (texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
@@ -188,7 +215,7 @@ def _line_groups(documents: DataFrame, signed: DataFrame, percent: int) -> DataF
     """``key, component`` of all lines linked to others that share a band and reach the similarity."""
     found = _shared_bands(signed).withColumn("component", F.col("key"))
     members = _lines(documents, "line").join(broadcast_if_small(found.select("key").distinct()), "key", "left_semi")
-    texts = stored(members.groupBy("key").agg(F.first("line").alias("line")), "line-texts")
+    texts = stored(_marked(members.groupBy("key").agg(F.first("line").alias("line"))), "line-texts")
     compared = None
     for turn in range(LEADER_ROUNDS + 1):
         ends = [by(F.struct("key", "component"), F.xxhash64("key", F.lit(turn))) for by in (F.min_by, F.max_by)]
@@ -196,10 +223,13 @@ def _line_groups(documents: DataFrame, signed: DataFrame, percent: int) -> DataF
         open_bands = open_bands.where("low < high").select("band", "leaders")
         if turn < LEADER_ROUNDS:
             others = open_bands.select("band", F.inline("leaders")).toDF("band", "other", "other_component")
+            pairs = found.join(others, "band").where("component <> other_component").select(F.col("key").alias("a"), F.col("other").alias("b"))
         else:
-            others = found.join(open_bands, "band", "left_semi").toDF("band", "other", "other_component")
-        pairs = found.join(others, "band").where("component <> other_component" if turn < LEADER_ROUNDS else "component < other_component")
-        pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+            still = found.join(open_bands, "band", "left_semi").select(F.col("band").alias("part"), F.col("key").alias("id"), "component")
+            pairs = remaining_pairs(still, texts.select(F.col("key").alias("id"), "n_shingles", "parity"), percent)
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if turn < LEADER_ROUNDS:
+            pairs = _plausible(pairs, texts, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         new = _similar(pairs, texts, percent)
@@ -249,12 +279,13 @@ def without_similar_lines(
     extra = found.join(kept, "component").where("at <> kept").select("at.id", "at.place")
     removed = stored(extra.groupBy("id").agg(F.collect_set("place").alias("removed")), "removed-lines")
 
-    parts = F.split("text", "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
-    left = F.array_join(F.transform(places, lambda place: F.get(parts, place)), "\n")
-    return docs.join(broadcast_if_small(removed), "id", "left").select(
+    places = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("removed"))
+    left = F.array_join(F.transform(places, lambda place: F.get("parts", place)), "\n")
+    # A column of its own, so that a text is split once and not anew for each of its lines.
+    split = docs.join(broadcast_if_small(removed), "id", "left").withColumn("parts", F.split("text", "\n"))
+    return split.select(
         F.col("id").alias(id_col),
-        F.coalesce(F.size(parts), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce(F.size("parts"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"),
         *(F.col("rest")[c].alias(c) for c in carried),

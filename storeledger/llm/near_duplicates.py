@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.llm.components import components
+from storeledger.llm.set_pairs import PARITY_WORDS, may_be_similar, parities, remaining_pairs
 from storeledger.llm.storage import stored
 from storeledger.llm.words import byte_table, hash_words, mix, ranges, split_words, text_slices, window_hashes
 from storeledger.operators.sizing import broadcast_if_small
@@ -36,12 +37,10 @@ WORDS = byte_table(bytes(b for b in range(128) if b != 32 and not 9 <= b <= 13),
 FRAGMENTS = 8
 # One more fragment for every so many.
 SPARE_FRAGMENTS = 16
-# Bits of the rows that rule out unlike pairs, and documents whose rows are made at once.
-PARITY_BITS = 1024
+# Documents whose rows of bits are made at once.
 BLOCK = 4_000
 # Rounds in which the documents of a shared part are compared with two of them.
 LEADER_ROUNDS = 3
-SET_COLUMNS = ("id", "n_shingles", "parity", "content")
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,16 +116,6 @@ def _parts(offsets: np.ndarray, grams: np.ndarray, percent: int) -> tuple[np.nda
     return (np.concatenate(texts), np.concatenate(parts)) if texts else (owner, grams)
 
 
-def _parities(offsets: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """One row of bits a set: whether an odd number of its shingles falls on each bit.
-
-    Two sets differ in at least as many shingles as their rows differ in bits.
-    """
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    counts = np.bincount(row * PARITY_BITS + (grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=(len(offsets) - 1) * PARITY_BITS)
-    return np.packbits((counts & 1).astype(bool)).view(np.int64)
-
-
 def _sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``id, n_shingles, content, parity, parts``: set size, hash of the whole set, bits and parts."""
     schema = T.StructType([documents.schema["id"], *T.StructType.fromDDL("n_shingles bigint, content bigint, parity array<bigint>, parts array<bigint>")])
@@ -141,12 +130,12 @@ def _sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 text, parts = _parts(offsets, grams, percent)
                 order = np.argsort(text, kind="stable")
                 ends = np.searchsorted(text[order], np.arange(block.num_rows + 1)).astype(np.int32)
-                bits = np.arange(block.num_rows + 1, dtype=np.int32) * (PARITY_BITS // 64)
+                bits = np.arange(block.num_rows + 1, dtype=np.int32) * PARITY_WORDS
                 columns = [
                     block.column("id"),
                     pa.array(np.diff(offsets)),
                     pa.array(content.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(bits), pa.array(_parities(offsets, grams))),
+                    pa.ListArray.from_arrays(pa.array(bits), pa.array(parities(offsets, grams))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(parts[order].view(np.int64))),
                 ]
                 yield pa.record_batch(columns, names=schema.names)
@@ -171,22 +160,12 @@ def _segments(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(cut, schema)
 
 
-def _alike(percent: int) -> Column:
-    """Whether the bits of two sets, ``a`` and ``b``, allow the similarity.
-
-    At most a share of the sets' summed sizes may lie outside the intersection.
-    """
-    bits = F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    unlike = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    return (100 + percent) * unlike <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``) whose sets reach the similarity, by overlaps per fragment."""
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "content", "parity"))), end)
     sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
-    pairs = stored(pairs.where(_alike(percent)).select("a", "b", sizes.alias("sizes"), (F.col("content_a") == F.col("content_b")).alias("equal")), "pairs")
+    pairs = stored(pairs.where(may_be_similar(percent)).select("a", "b", sizes.alias("sizes"), (F.col("content_a") == F.col("content_b")).alias("equal")), "pairs")
     unequal = pairs.where("not equal")
     ids = stored(unequal.select(F.col("a").alias("id")).union(unequal.select("b")).distinct(), "pair-members")
     segments = stored(_segments(documents.join(broadcast_if_small(ids), "id", "left_semi"), size), "segments")
@@ -198,13 +177,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
     return linked.select("a", "b").union(pairs.where("equal").select("a", "b"))
 
 
-def _remaining_pairs(found: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: documents that share a part, are in different components and may be similar by their bits."""
-    left = found.join(members, "id").select("part", "component", *(F.col(c).alias(f"{c}_a") for c in SET_COLUMNS))
-    right = left.select("part", F.col("component").alias("other"), *(F.col(f"{c}_a").alias(f"{c}_b") for c in SET_COLUMNS))
-    return left.join(right, "part").where((F.col("component") < F.col("other")) & _alike(percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-
-
 def near_duplicate_components(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -249,7 +221,7 @@ def near_duplicate_components(
             led = found.join(open_parts, "part").select("id", "component", F.explode("leaders").alias("leader"))
             pairs = led.where("component <> leader.component").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
         else:
-            pairs = _remaining_pairs(found.join(open_parts, "part", "left_semi"), members, percent)
+            pairs = remaining_pairs(found.join(open_parts, "part", "left_semi"), members, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_similar(pairs, members, known, size, percent), "links")
         if links is None or not new.isEmpty():

@@ -26,6 +26,7 @@ from storeledger.llm.quality import fit_quality_model, quality_scorer
 from storeledger.llm.queries import nearest_embeddings
 from storeledger.llm.repeated_passages import without_repeated_passages
 from storeledger.llm.sentencepiece_codec import decoder, encode_texts, encoder, read_vocabulary
+from storeledger.llm.set_pairs import parities, remaining_pairs
 from storeledger.llm.token_counts import TokenTrie, piece_scores, token_counter
 from storeledger.llm.warc import read_archives, write_archives
 
@@ -186,6 +187,20 @@ def test_short_near_copies_are_all_linked(spark):
     assert {r.doc_id: r.component_id for r in rows} == least_linked(list(range(len(texts))), near)
 
 
+def test_pairs_that_share_many_parts_are_made_once(spark):
+    """Sets 1 and 2 are alike, 3 is unlike both, and 4 is like 1 but joined with it already."""
+    rng = np.random.default_rng(1)
+    base, other = rng.integers(0, 2**63, (2, 300)).astype(np.uint64)
+    sets = [base, np.concatenate([base[:-10], other[:10]]), other, base[1:]]
+    offsets = np.cumsum([0, *map(len, sets)])
+    bits = parities(offsets, np.concatenate(sets)).reshape(4, -1).tolist()
+    members = spark.createDataFrame([(i + 1, len(x), b) for i, (x, b) in enumerate(zip(sets, bits))], "id bigint, n_shingles bigint, parity array<bigint>")
+    # Parts from 100 on are of one set alone and lie between those that all share.
+    parts = [(10 * p, i, 1 if i == 4 else i) for p in range(30) for i in (1, 2, 3, 4)] + [(10 * p + i, i, 1 if i == 4 else i) for p in range(10, 30) for i in (1, 2, 3, 4)]
+    found = remaining_pairs(spark.createDataFrame(parts, "part bigint, id bigint, component bigint"), members, 80)
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (4, 2)]
+
+
 def edited_pairs(length: int, count: int, rng: random.Random) -> list[tuple[str, str]]:
     """Lines of about ``length`` characters with copies that are barely similar enough."""
     pairs = []
