@@ -30,7 +30,7 @@ SPACE = "▁"
 GAP = -1
 NEVER = np.iinfo(np.int32).max
 # Text segmented at once, and the word length beyond which an agenda is a heap.
-SLICE = 8 << 20
+SLICE = 4 << 20
 LONG_WORD = 200
 
 
