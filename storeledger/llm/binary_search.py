@@ -93,24 +93,19 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     active = stored(queries.select(F.col(id_col).alias("query"), F.col(code_col).alias("code")).dropna().distinct(), "queries")
     active = active.withColumn("bound", F.lit(BITS))
     best = active.select("query", F.col("query").alias("id"), F.lit(0).alias("distance")).where("false")
-    done = []
     step = 0
-    while not active.isEmpty():
+    while step <= BITS and not active.isEmpty():
         steps = range(step, max(step + 1, FIRST_STEPS))
         step = steps.stop
         distance = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
-        met = _lookups(active, steps).join(segments, ["segment", "value"]).where(distance <= F.col("bound"))
+        # Look-ups are many times the queries they are made from, which Spark's estimate misses: it would broadcast them.
+        met = _lookups(active, steps).hint("merge").join(segments, ["segment", "value"]).where(distance <= F.col("bound"))
         seen = met.select("query", distance.alias("distance"), "found", "ids").distinct()
         new = seen.select("query", F.explode("ids").alias("id"), "distance").where("id <> query")
         nearest = Window.partitionBy("query").orderBy("distance", "id")
         merged = best.union(new).distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= wanted)
         best = stored(merged.drop("rank"), "nearest")
-        reached = best.groupBy("query").agg(F.max("distance").alias("last"), F.count(F.lit(1)).alias("n"))
-        full = reached.where(F.col("n") == wanted).select("query", "last")
-        ended = full.where(F.col("last") < step) if step < BITS else active.select("query")
-        done.append(best.join(ended, "query", "left_semi"))
-        bound = F.coalesce("last", "bound").alias("bound")
-        active = stored(active.join(ended, "query", "left_anti").join(full, "query", "left").select("query", "code", bound), "queries")
-        best = best.join(active, "query", "left_semi")
-    found = reduce(DataFrame.union, done) if done else best
-    return found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("distance", "id")))
+        full = best.groupBy("query").agg(F.max("distance").alias("last"), F.count(F.lit(1)).alias("n")).where(F.col("n") == wanted)
+        going = active.join(full, "query", "left").where(F.coalesce(F.col("last") >= step, F.lit(True)))
+        active = stored(going.select("query", "code", F.coalesce("last", "bound").alias("bound")), "queries")
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("distance", "id")))

@@ -375,6 +375,14 @@ def test_nearest_codes_match_brute_force(spark):
     assert nearest_codes(table.where("id < 3"), table.where("id = 1"), k=5).count() == 2
 
 
+def test_nearest_codes_are_one_table(spark):
+    """However many steps led to the result, its plan does not grow with them."""
+    table = spark.createDataFrame([(i, (1 << i) - 1) for i in range(0, 60, 6)], "id bigint, code bigint")
+    found = nearest_codes(table, table.where("id = 0"), k=2)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 6, 6, 1), (0, 12, 12, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_one_long_embedding_leaves_the_others(spark, scratch_dir):
     rows = [(i, [1.0 + i] * 8) for i in range(12)] + [(100, [1.0] * 9), (150, None), (200, [])]
     spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(f"{scratch_dir}/embeddings.parquet")
