@@ -336,6 +336,17 @@ def test_every_merge_can_be_skipped(model_file, monkeypatch):
     assert together == encode_texts(vocabulary, many, keys, 60)
 
 
+def test_token_counts_of_many_texts_match_those_of_single_words():
+    rng = random.Random(8)
+    scores = {"▁": -2.0, "a": -2.0, "b": -2.5, "ab": -4.5, "▁a": -4.0, "▁ab": -6.0, "bab": -3.1, "ca": -1.0, "\n": -1.5}
+    texts = ["".join(rng.choice("aab c\né😀") for _ in range(rng.randrange(40))) for _ in range(300)]
+    trie, single = TokenTrie(scores), TokenTrie(scores)
+    expected = [sum(single[word] for word in re.findall(r" ?\S+|\s", text)) for text in texts]
+    assert trie.count(texts[:150]) + trie.count(texts[150:]) == expected
+    kept = len(trie)
+    assert trie.count(["ab" * 50_000]) == [single["ab" * 50_000]] and len(trie) == kept
+
+
 def test_token_counts_match_viterbi(spark, documents, model_file):
     scores = {"▁": -2.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.2, "▁ab": -6.0, "ba": -3.1}
 
