@@ -24,13 +24,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeledger.llm.words import mix, text_slices
+from storeledger.llm.words import bounded_runs, mix, text_slices
 
 SPACE = "▁"
 GAP = -1
 NEVER = np.iinfo(np.int32).max
-# Text segmented at once, and the word length beyond which an agenda is a heap.
-SLICE = 4 << 20
+# Text segmented at once, ids decoded at once, and the word length beyond which an agenda is a heap.
+SLICE = 1 << 20
+SLICE_IDS = 1 << 19
 LONG_WORD = 200
 
 
@@ -273,9 +274,8 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary, dropout: float = 0.0, s
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
-            slices = text_slices([pa.record_batch([texts, keys], names=["text", "key"])], "text", SLICE)
-            parts = [encode_texts(shared.value, s.column("text"), s.column("key").to_numpy().view(np.uint64), threshold) for s in slices]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            for part in text_slices([pa.record_batch([texts, keys], names=["text", "key"])], "text", SLICE):
+                yield encode_texts(shared.value, part.column("text"), part.column("key").to_numpy().view(np.uint64), threshold)
 
     def column(texts: Column | str) -> Column:
         text = F.col(texts) if isinstance(texts, str) else texts
@@ -284,6 +284,16 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary, dropout: float = 0.0, s
     return column
 
 
+def decode_ids(contents: pa.Array, ids: pa.ListArray, limit: int = SLICE_IDS) -> Iterator[pa.Array]:
+    """The texts that lists of piece ids stand for, without the space put before each, ``limit`` ids at once."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    for start, stop in bounded_runs(lengths, limit):
+        ends = pa.array(np.concatenate([[0], np.cumsum(lengths[start:stop])]).astype(np.int32))
+        pieces = contents.take(ids.slice(start, stop - start).flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, pieces), b"")
+        yield pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
+
+
 def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column | str], Column]:
     """A column function from arrays of piece ids back to texts; null and empty arrays give an empty text."""
     shared = spark.sparkContext.broadcast(vocabulary.contents)
@@ -292,9 +302,6 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column | s
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         contents = pa.array(shared.value, pa.binary())
         for ids in batches:
-            lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-            ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-            joined = pc.binary_join(pa.ListArray.from_arrays(ends, contents.take(ids.flatten())), b"")
-            yield pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
+            yield from decode_ids(contents, ids)
 
     return decode

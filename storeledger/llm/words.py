@@ -22,21 +22,25 @@ _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut rows of these sizes into runs ``start, stop`` of ``limit`` at most; a larger row is one run."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield start, stop
+        start = stop
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes at most."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        for start, stop in bounded_runs(sizes, limit):
             yield batch.slice(start, stop - start)
-            start = stop
 
 
 def byte_table(word_bytes: bytes, lower: bool = False) -> bytes:

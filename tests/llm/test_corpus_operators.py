@@ -25,7 +25,7 @@ from storeledger.llm.near_duplicates import near_duplicate_components
 from storeledger.llm.quality import fit_quality_model, quality_scorer
 from storeledger.llm.queries import nearest_embeddings
 from storeledger.llm.repeated_passages import without_repeated_passages
-from storeledger.llm.sentencepiece_codec import decoder, encode_texts, encoder, read_vocabulary
+from storeledger.llm.sentencepiece_codec import decode_ids, decoder, encode_texts, encoder, read_vocabulary
 from storeledger.llm.set_pairs import parities, remaining_pairs
 from storeledger.llm.token_counts import TokenTrie, piece_scores, token_counter
 from storeledger.llm.warc import read_archives, write_archives
@@ -336,6 +336,13 @@ def test_every_merge_can_be_skipped(model_file, monkeypatch):
     assert together == encode_texts(vocabulary, many, keys, 60)
 
 
+def test_ids_are_decoded_a_few_at_once():
+    contents = pa.array([b" a", b"b", "é".encode()], pa.binary())
+    ids = pa.array([[0, 1], None, [0, 2, 1, 1, 1], [], [0], [0, 1]], pa.list_(pa.int32()))
+    parts = [part.to_pylist() for part in decode_ids(contents, ids, limit=3)]
+    assert parts == [["ab", ""], ["aébbb"], ["", "a", "ab"]]
+
+
 def test_token_counts_of_many_texts_match_those_of_single_words():
     rng = random.Random(8)
     scores = {"▁": -2.0, "a": -2.0, "b": -2.5, "ab": -4.5, "▁a": -4.0, "▁ab": -6.0, "bab": -3.1, "ca": -1.0, "\n": -1.5}
