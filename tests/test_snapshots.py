@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -122,3 +123,16 @@ def test_line_changes_give_back_every_snapshot(spark):
         ("s1", None, a, 0, 2), ("s1", None, b, 0, 1), ("s2", "s1", a, 2, 1), ("s2", "s1", c, 0, 1),
         ("s4", "s3", a, 1, 0), ("s4", "s3", b, 1, 0), ("s4", "s3", c, 1, 0),
     }
+
+
+def test_line_changes_shuffle_the_text_twice_at_most(spark, capsys):
+    line = full_line("20250105", "1", "1", "1")
+    files = files_table(spark, [("s1", date(2025, 1, 1), date(2025, 1, 9), None, None)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        snapshots.snapshot_line_changes(make_lines(spark, {"s1": [HEADER, line]}), files).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)
+    assert 1 <= sum("line#" in columns for columns in shuffled) <= 2
