@@ -35,9 +35,10 @@ def components(edges: DataFrame) -> DataFrame:
         rest = stored(moved.where("a <> b").distinct(), "edges")
     if not steps:
         return rest.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    found = steps[0]
-    for step in steps[1:]:
-        later = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        found = found.join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    # From the last round back: each round is joined once, and later ones are ever shorter.
+    found = steps[-1]
+    for step in reversed(steps[:-1]):
+        later = found.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        found = step.join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
     found = stored(found, "components")
     return found.join(found.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")

@@ -6,9 +6,10 @@ fragment.
 
 Candidates: two similar documents differ in few shingles, so with more fragments
 than they can have differences, at least one part is equal in both.
-Documents that share an equal part are compared with two of them, not all with
-each other, and joined into components. Only documents that share a part but
-are still in different components are then compared pair by pair.
+Documents with the same set are one from the start. Those that share an equal part
+are compared with two of them, not all with each other, and joined into components.
+Only documents that share a part but are still in different components are then
+compared pair by pair.
 
 Verification: pairs that must differ too much by a count of bits are dropped.
 For the others, overlaps are counted for each fragment separately and summed for
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +38,8 @@ WORDS = byte_table(bytes(b for b in range(128) if b != 32 and not 9 <= b <= 13),
 FRAGMENTS = 8
 # One more fragment for every so many.
 SPARE_FRAGMENTS = 16
-# Documents whose rows of bits are made at once.
-BLOCK = 4_000
+# Text cut into shingles at once inside a task; what is made from it takes many times its size.
+SHINGLED_BYTES = 1 << 20
 # Rounds in which the documents of a shared part are compared with two of them.
 LEADER_ROUNDS = 3
 
@@ -121,24 +122,22 @@ def _sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
     schema = T.StructType([documents.schema["id"], *T.StructType.fromDDL("n_shingles bigint, content bigint, parity array<bigint>, parts array<bigint>")])
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            for start in range(0, batch.num_rows, BLOCK):
-                block = batch.slice(start, BLOCK)
-                offsets, grams = shingle_sets(block.column("text"), size)
-                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
-                content = mix(total[offsets[1:]] - total[offsets[:-1]])
-                text, parts = _parts(offsets, grams, percent)
-                order = np.argsort(text, kind="stable")
-                ends = np.searchsorted(text[order], np.arange(block.num_rows + 1)).astype(np.int32)
-                bits = np.arange(block.num_rows + 1, dtype=np.int32) * PARITY_WORDS
-                columns = [
-                    block.column("id"),
-                    pa.array(np.diff(offsets)),
-                    pa.array(content.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(bits), pa.array(parities(offsets, grams))),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(parts[order].view(np.int64))),
-                ]
-                yield pa.record_batch(columns, names=schema.names)
+        for batch in text_slices(batches, "text", SHINGLED_BYTES):
+            offsets, grams = shingle_sets(batch.column("text"), size)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
+            content = mix(total[offsets[1:]] - total[offsets[:-1]])
+            text, parts = _parts(offsets, grams, percent)
+            order = np.argsort(text, kind="stable")
+            ends = np.searchsorted(text[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+            bits = np.arange(batch.num_rows + 1, dtype=np.int32) * PARITY_WORDS
+            columns = [
+                batch.column("id"),
+                pa.array(np.diff(offsets)),
+                pa.array(content.view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(bits), pa.array(parities(offsets, grams))),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(parts[order].view(np.int64))),
+            ]
+            yield pa.record_batch(columns, names=schema.names)
 
     return documents.mapInArrow(summarize, schema)
 
@@ -148,7 +147,7 @@ def _segments(documents: DataFrame, size: int) -> DataFrame:
     schema = T.StructType([documents.schema["id"], *T.StructType.fromDDL("fragment int, grams array<bigint>")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SHINGLED_BYTES):
             offsets, grams = shingle_sets(batch.column("text"), size)
             place = np.repeat(np.arange(batch.num_rows), np.diff(offsets)) * FRAGMENTS
             place += _fragment(grams, np.array(FRAGMENTS)).astype(np.int64)
@@ -163,18 +162,38 @@ def _segments(documents: DataFrame, size: int) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``) whose sets reach the similarity, by overlaps per fragment."""
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "content", "parity"))), end)
+        pairs = pairs.join(sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "parity"))), end)
     sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
-    pairs = stored(pairs.where(may_be_similar(percent)).select("a", "b", sizes.alias("sizes"), (F.col("content_a") == F.col("content_b")).alias("equal")), "pairs")
-    unequal = pairs.where("not equal")
-    ids = stored(unequal.select(F.col("a").alias("id")).union(unequal.select("b")).distinct(), "pair-members")
+    pairs = stored(pairs.where(may_be_similar(percent)).select("a", "b", sizes.alias("sizes")), "pairs")
+    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "pair-members")
     segments = stored(_segments(documents.join(broadcast_if_small(ids), "id", "left_semi"), size), "segments")
     left, right = (segments.select(F.col("id").alias(end), "fragment", F.col("grams").alias(f"grams_{end}")) for end in ("a", "b"))
-    partial = unequal.join(left, "a").join(right, ["b", "fragment"])
+    partial = pairs.join(left, "a").join(right, ["b", "fragment"])
     partial = partial.select("a", "b", "sizes", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
     summed = partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
-    linked = summed.where(f"100 * shared >= {percent} * (sizes - shared)")
-    return linked.select("a", "b").union(pairs.where("equal").select("a", "b"))
+    return summed.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
+
+
+def _copies(sets: DataFrame) -> DataFrame:
+    """``id, first`` of all documents whose set others have too: the least id among them."""
+    several = sets.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    same = sets.select("id", "content").join(broadcast_if_small(stored(several.select("content", "low"), "copied-sets")), "content")
+    return components(same.select(F.col("id").alias("a"), F.col("low").alias("b"))).toDF("id", "first")
+
+
+def _shared_parts(sets: DataFrame, copies: DataFrame) -> DataFrame:
+    """``part, id``: the parts that different sets share, each set under its first document."""
+    same = Window.partitionBy("part")
+    # One shuffle both finds the parts that occur again and keeps their rows.
+    rows = sets.select("id", F.explode("parts").alias("part"))
+    rows = rows.select("part", "id", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high")).where("low < high")
+    rows = rows.join(broadcast_if_small(copies), "id", "left").select("part", F.coalesce("first", "id").alias("id"))
+    # Dealing by both columns spreads the parts that very many documents share.
+    shared = stored(rows.repartition("part", "id").distinct(), "shared-parts")
+    # Parts that the same documents share lead to the same pairs, so one of them will do.
+    owners = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    needed = owners.groupBy("n", "who").agg(F.min("part").alias("part")).select("part")
+    return stored(shared.join(needed, "part", "left_semi"), "needed-parts")
 
 
 def near_duplicate_components(
@@ -196,21 +215,13 @@ def near_duplicate_components(
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = stored(_sets(docs, size, percent), "shingle-sets")
     known = docs.where("id is not null")
-    rows = sets.where("id is not null").select("id", F.explode("parts").alias("part"))
-    who = F.xxhash64("id")
-    repeated = rows.groupBy("part").agg(F.min(who).alias("low"), F.max(who).alias("high")).where("low < high").select("part")
-    repeated = broadcast_if_small(stored(repeated, "repeated-parts"))
-    # Rows that share an id own a part once. Dealing by both columns spreads the parts that very many documents share.
-    shared = stored(rows.join(repeated, "part", "left_semi").repartition("part", "id").distinct(), "shared-parts")
-    # Parts that the same documents share lead to the same pairs, so one of them will do.
-    owners = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(who).alias("who"))
-    needed = owners.groupBy("n", "who").agg(F.min("part").alias("part")).select("part")
-    shared = stored(shared.join(needed, "part", "left_semi"), "needed-parts")
-
-    members = sets.where("id is not null").drop("parts").dropDuplicates(["id"])
-    links = label = None
-    found = shared.select("part", "id", F.col("id").alias("component"))
+    filled = sets.where("id is not null and n_shingles > 0")
+    copies = stored(_copies(filled), "copies")
+    shared = _shared_parts(filled, copies)
+    members = filled.select("id", "n_shingles", "parity").dropDuplicates(["id"])
+    label = stored(shared.select("id", F.col("id").alias("component")).distinct(), "linked")
     for turn in range(LEADER_ROUNDS + 1):
+        found = shared.join(label, "id")
         open_parts = found.groupBy("part").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
@@ -224,9 +235,13 @@ def near_duplicate_components(
             pairs = remaining_pairs(found.join(open_parts, "part", "left_semi"), members, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_similar(pairs, members, known, size, percent), "links")
-        if links is None or not new.isEmpty():
-            links = new if links is None else links.union(new)
-            label = stored(components(links), "linked").select(F.col("node").alias("id"), "component")
-            found = shared.join(label, "id", "left").select("part", "id", F.coalesce("component", "id").alias("component"))
-    result = sets.join(label, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    return result.withColumnRenamed("id", id_col)
+        if not new.isEmpty():
+            # Only components move: those that new links join become one.
+            links = new.join(label.toDF("a", "component_a"), "a").join(label.toDF("b", "component_b"), "b")
+            merged = components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))).toDF("component", "joined")
+            label = stored(label.join(merged, "component", "left").select("id", F.coalesce("joined", "component").alias("component")), "linked")
+    moved = label.where("id <> component")
+    copied = copies.where("id <> first").join(moved.toDF("first", "component"), "first", "left").select("id", F.coalesce("component", "first").alias("component"))
+    groups = stored(moved.union(copied), "groups")
+    result = sets.select("id", "n_shingles").join(broadcast_if_small(groups), "id", "left")
+    return result.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

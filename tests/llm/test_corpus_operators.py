@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from storeledger.llm import sentencepiece_codec
+from storeledger.llm import near_duplicates, sentencepiece_codec
 from storeledger.llm.binary_search import nearest_codes
 from storeledger.llm.components import components
 from storeledger.llm.decontamination import benchmark_hits
@@ -120,6 +120,22 @@ def test_near_duplicates_of_repeated_rows(documents):
     assert Counter(map(tuple, twice)) == {row: 2 for row in once}
 
 
+def test_copies_are_grouped_without_pairs(spark, monkeypatch):
+    pairs, store = [], near_duplicates.stored
+
+    def counted(df, name):
+        kept = store(df, name)
+        if name == "pairs":
+            pairs.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    texts = [" ".join(words(50, seed)) for seed in (1, 2)]
+    rows = near_duplicate_components(spark.createDataFrame([(i, texts[i % 2]) for i in range(40)], "doc_id bigint, text string"), size=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 2 for i in range(40)}
+    assert pairs and not any(pairs)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_hits_match_brute_force(spark, documents, block_bytes):
     base = words(120, 1)
